@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 #: Reporting date used when a job is run without one.
 DEFAULT_AS_OF = dt.date(2025, 10, 1)
 
+#: First and last reporting months of a backfill run without a range.
+DEFAULT_BACKFILL = (dt.date(2025, 1, 1), dt.date(2025, 12, 1))
+
 #: Months back from ``as_of`` for the long (T3) and short (T2) cutoffs.
 LONG_CUTOFF_MONTHS = 3
 SHORT_CUTOFF_MONTHS = 2

@@ -1,0 +1,32 @@
+"""Reference SQL for the feature queries, run by DuckDB over the same tables.
+
+Each ``sql/<name>.sql`` states, independently of the Spark plan, what the job of the same
+name returns; the tests compare the two.  The SQL reads the tables as views named after
+them and takes the run parameters as ``${as_of}``, ``${first}`` and ``${last}``.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+from string import Template
+
+from dealerlens import config
+
+
+def _defaults() -> dict[str, str]:
+    first, last = config.DEFAULT_BACKFILL
+    return {"as_of": config.DEFAULT_AS_OF.isoformat(), "first": first.isoformat(), "last": last.isoformat()}
+
+
+def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
+    folder = resources.files("dealerlens.features.sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def reference_sql(name: str, **params: object) -> str:
+    """The reference SQL of ``name`` with its parameters filled in."""
+    text = resources.files("dealerlens.features.sql").joinpath(f"{name}.sql").read_text()
+    values = _defaults()
+    values.update({k: config.as_date(v).isoformat() for k, v in params.items()})
+    return Template(text).substitute(values)

@@ -21,7 +21,6 @@ from dealerlens.functions import dates
 from dealerlens.session import shared_path
 from dealerlens.sources.tables import read_table
 
-DEFAULT_BACKFILL = (dt.date(2025, 1, 1), dt.date(2025, 12, 1))
 
 
 def _realms(spark: SparkSession, root: str) -> dimension.DealerRealms:
@@ -214,8 +213,8 @@ def dealer_feature_table(spark: SparkSession, root: str, as_of=config.DEFAULT_AS
 def dealer_feature_backfill(
     spark: SparkSession,
     root: str,
-    first=DEFAULT_BACKFILL[0],
-    last=DEFAULT_BACKFILL[1],
+    first=config.DEFAULT_BACKFILL[0],
+    last=config.DEFAULT_BACKFILL[1],
 ) -> DataFrame:
     """The feature table for every month from ``first`` to ``last``, in one pass."""
     return build_feature_table(spark, root, dates.month_starts(first, last))
