@@ -18,6 +18,7 @@ from dealerlens.features import ads as ads_f
 from dealerlens.features import billing as billing_f
 from dealerlens.features import coop, dimension, feature_table, payments, web
 from dealerlens.functions import dates
+from dealerlens.ingest import quality
 from dealerlens.session import shared_path
 from dealerlens.sources.tables import read_table
 
@@ -219,3 +220,16 @@ def dealer_feature_backfill(
     """The feature table for every month from ``first`` to ``last``, in one pass."""
     return build_feature_table(spark, root, dates.month_starts(first, last))
 
+
+
+def table_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type, rows, non-NULL values and complete rows of every column of every table."""
+    return quality.table_column_profile(
+        {name: read_table(spark, root, name) for name in config.TABLE_SCHEMAS}
+    )
+
+
+def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer, rep and manager references that have no parent row."""
+    names = {t for fk in quality.FOREIGN_KEYS for t in (fk[0], fk[2])}
+    return quality.orphan_key_report({name: read_table(spark, root, name) for name in names})

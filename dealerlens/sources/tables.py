@@ -6,33 +6,32 @@ A *table root* is a folder holding one Parquet dataset per table, named after th
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlens import config
+from dealerlens.ingest.store import read_stored
 
 
-def table_path(root: str, name: str) -> str:
-    """Path of ``name`` under ``root``: the ``.parquet`` file if present, else the folder."""
+def _load(spark: SparkSession, root: str, name: str) -> DataFrame:
     root = root.rstrip("/")
-    local = root.removeprefix("file:")
-    if "://" not in root and not os.path.exists(f"{local}/{name}.parquet") and os.path.exists(
-        f"{local}/{name}"
-    ):
-        return f"{root}/{name}"
-    return f"{root}/{name}.parquet"
+    try:
+        return spark.read.parquet(f"{root}/{name}.parquet")
+    except AnalysisException:
+        # A table stored by the archive load: a folder partitioned by load time.
+        return read_stored(spark, root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table, checking that its declared columns are present with their types.
+    """Read one table, checking that its declared columns are present.
 
-    Extra columns are passed through; a missing or retyped declared column is an error,
-    because every feature relies on the declared types (exact money, dates).
+    Extra columns are passed through; a declared column with another type is cast to the
+    declared type, because every feature relies on them (exact money, dates).
     """
-    df = spark.read.parquet(table_path(root, name))
+    df = _load(spark, root, name)
     declared = config.TABLE_SCHEMAS.get(name)
     if declared is not None:
         actual = {f.name: f.dataType for f in df.schema.fields}
