@@ -140,7 +140,7 @@ def _archive_key(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
-def _copy_member(source, open_part, header_limit: int = PART_BYTES) -> tuple[int, int]:
+def _copy_member(source, open_part, part_bytes: int = PART_BYTES) -> tuple[int, int]:
     """Copy CSV text from ``source`` into parts no larger than about ``PART_BYTES``.
 
     A part ends only where the text outside quotes ends a line, so a record is never split.
@@ -158,7 +158,7 @@ def _copy_member(source, open_part, header_limit: int = PART_BYTES) -> tuple[int
     out.write(header)
     parts = 1
     for line in source:
-        if size >= header_limit and not in_quotes:
+        if size >= part_bytes and not in_quotes:
             out.close()
             out = open_part(parts)
             out.write(header)
@@ -211,7 +211,7 @@ def _stager(staging: str, part_bytes: int):
     return stage
 
 
-def stage_members(members_df: DataFrame, staging: str, part_bytes: int = PART_BYTES) -> DataFrame:
+def stage_members(members_df: DataFrame, staging: str, part_bytes: int | None = None) -> DataFrame:
     """Unpack the loadable members (safe ``.csv`` ones) into ``staging``, one task each.
 
     Returns ``archive_path``, ``member_index``, ``staged_dir``, ``parts``, ``staged_bytes``
@@ -222,5 +222,5 @@ def stage_members(members_df: DataFrame, staging: str, part_bytes: int = PART_BY
     )
     n = max(1, loadable.count())
     return loadable.repartition(n, "archive_path", "member_index").mapInArrow(
-        _stager(staging.rstrip("/"), part_bytes), STAGED_SCHEMA
+        _stager(staging.rstrip("/"), part_bytes or PART_BYTES), STAGED_SCHEMA
     )
