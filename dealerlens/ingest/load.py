@@ -8,14 +8,16 @@ with the run's start and end times.  A member that fails (its columns differ fro
 target's, it cannot be read, or the write is rejected) is recorded and the load goes on
 with the rest; a failed member writes nothing.
 
-All members of one table are written by one Spark job.  Row counts come from Spark
-observations on that job, so counting costs no extra pass over the data.
+All members of one table are written by one Spark job, and the tables' jobs are submitted
+from a small thread pool so that Spark runs them side by side.  Row counts come from
+Spark observations on those jobs, so counting costs no extra pass over the data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,9 @@ from dealerlens.sources.csv_members import read_csv_inferred, read_csv_text, typ
 
 REPORT_COLUMNS = ["table_name", "rows_read", "rows_kept", "status", "run_ts"]
 
+#: Tables whose write jobs may run at the same time.
+CONCURRENT_TABLES = 8
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
@@ -92,8 +97,13 @@ def load_archives(
         rec["_dir"] = stage["staged_dir"]
         tables.setdefault(m["table_name"], []).append(rec)
 
-    for table, recs in tables.items():
-        _load_table(spark, store, table, recs, run_ts)
+    with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_TABLES, len(tables)))) as pool:
+        futures = [
+            pool.submit(_load_table, spark, store, table, recs, run_ts)
+            for table, recs in tables.items()
+        ]
+        for future in futures:
+            future.result()
 
     ended = _now()
     for rec in records:
