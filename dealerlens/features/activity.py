@@ -22,9 +22,7 @@ ACTIVITY_COLUMNS = ["id", "dealer_id", "total_time_spend", "total_visits", "date
 
 
 def _tests(as_of: dt.date | Column) -> dict[str, tuple[Column, str]]:
-    tracked = F.col("dealer_id").isNotNull() & F.coalesce(
-        F.col("realm_id") == config.ACTIVITY_REALM, F.lit(False)
-    )
+    tracked = F.col("dealer_id").isNotNull() & (F.col("realm_id") == config.ACTIVITY_REALM)
     recent = tracked & dates.after(F.col("date"), dates.long_cutoff(as_of))
     band = tracked & dates.strictly_between(
         F.col("date"), dates.long_cutoff(as_of), dates.short_cutoff(as_of)

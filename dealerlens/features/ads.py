@@ -27,13 +27,14 @@ AD_COLUMNS = ["dealer_id", "ad_id", "realm_id", "photo_count", "create_date"]
 
 
 def _qualifies(realm_id: int, five_photos: bool, as_of: dt.date | Column) -> Column:
+    """Whether an ad counts for a realm's feature; NULL (not counting) when unknown."""
     cond = (
         F.col("dealer_id").isNotNull()
-        & F.coalesce(F.col("realm_id") == realm_id, F.lit(False))
+        & (F.col("realm_id") == realm_id)
         & dates.after(F.col("create_date"), dates.long_cutoff(as_of))
     )
     if five_photos:
-        cond = cond & F.coalesce(F.col("photo_count") > config.MIN_PHOTOS_EXCLUSIVE, F.lit(False))
+        cond = cond & (F.col("photo_count") > config.MIN_PHOTOS_EXCLUSIVE)
     return cond
 
 
@@ -48,11 +49,14 @@ def ads_photo_features(ads: DataFrame, realms: DealerRealms, as_of: dt.date) ->
     spark = ads.sparkSession
     rows = realms.attach(spark, ads.select("ad_id", "dealer_id", "photo_count", "create_date"))
     tests = {name: _qualifies(realm, five, as_of) for name, realm, five in config.AD_FEATURES}
+    # Every test needs a known dealer and a date after T3; stating that alone lets the
+    # date reach the Parquet scan as a pushed filter.
+    recent = F.col("dealer_id").isNotNull() & dates.after(F.col("create_date"), dates.long_cutoff(as_of))
     any_test = F.lit(False)
     for test in tests.values():
         any_test = any_test | test
     means = (
-        rows.where(any_test)
+        rows.where(recent & any_test)
         .groupBy("dealer_id")
         .agg(*[photo_mean(test, F.col("photo_count")).alias(f"_{n}") for n, test in tests.items()])
     )

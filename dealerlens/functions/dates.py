@@ -37,13 +37,17 @@ def previous_month_end(as_of: dt.date | str | Column) -> Column:
 
 
 def after(col: Column, start: Column) -> Column:
-    """Strictly after ``start``, with no upper bound; a NULL date is never after."""
-    return F.coalesce(col > start, F.lit(False))
+    """Strictly after ``start``, with no upper bound.
+
+    A NULL date gives NULL, which filters, ``CASE`` and ``count_if`` treat as not
+    qualifying.  The comparison is left bare so that Spark pushes it into the Parquet scan.
+    """
+    return col > start
 
 
 def strictly_between(col: Column, lo: Column, hi: Column) -> Column:
-    """``lo < col < hi`` with both ends excluded; a NULL date is never inside."""
-    return F.coalesce((col > lo) & (col < hi), F.lit(False))
+    """``lo < col < hi`` with both ends excluded; a NULL date never qualifies."""
+    return (col > lo) & (col < hi)
 
 
 def elapsed_days_from_midnight(end: Column, start_date: Column) -> Column:
