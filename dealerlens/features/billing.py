@@ -23,7 +23,7 @@ from dealerlens import config
 from dealerlens.features.dimension import DealerRealms
 from dealerlens.functions import dates
 from dealerlens.functions.labels import binary_flag, first_match, realm_label
-from dealerlens.operators.ordered import order_struct, with_previous
+from dealerlens.operators.ordered import ORDER_KEY, with_previous
 
 #: The invoice order within a dealer: (column, NULLs last).
 INVOICE_ORDER = (("invoice_date", True), ("invoice_no", False), ("payment_date", False))
@@ -32,9 +32,6 @@ BILLING_COLUMNS = [
     "invoice_no", "dealer_id", "invoice_amount", "invoice_date", "payment_due_date", "payment_date",
 ]
 
-#: Flag columns in the order the billing frame lists them.
-FLAG_ORDER = ("last30_billing_350", "last30_billing_270", "last30_billing_325", "last30_billing_500")
-
 
 def billing_movements(billing: DataFrame) -> DataFrame:
     """Billing rows with ``billing_change_previous_month`` and ``dealer_change_status``."""
@@ -49,7 +46,9 @@ def billing_movements(billing: DataFrame) -> DataFrame:
         .otherwise(F.lit(0))
         .cast("decimal(13,2)")
     )
-    return moved.select(*BILLING_COLUMNS, change.alias("billing_change_previous_month")).withColumn(
+    return moved.select(
+        *BILLING_COLUMNS, ORDER_KEY, change.alias("billing_change_previous_month")
+    ).withColumn(
         "dealer_change_status",
         first_match(
             [
@@ -62,15 +61,22 @@ def billing_movements(billing: DataFrame) -> DataFrame:
 
 
 def standing_invoices(movements: DataFrame) -> DataFrame:
-    """One row per non-NULL dealer: its last invoice that did not lower the bill."""
-    chosen = F.struct("invoice_no", "invoice_date", "invoice_amount")
+    """One row per non-NULL dealer: its last invoice that did not lower the bill.
+
+    ``order_key`` orders a dealer's invoices as the movement order does, so the latest
+    qualifying invoice is a hash aggregate with partial aggregation on each partition.
+    """
     return (
         movements.where(
             F.col("dealer_id").isNotNull() & F.col("dealer_change_status").isin("A", "U")
         )
         .groupBy("dealer_id")
-        .agg(F.max_by(chosen, order_struct("dealer_id", INVOICE_ORDER)).alias("s"))
-        .select("dealer_id", "s.invoice_no", "s.invoice_date", "s.invoice_amount")
+        .agg(
+            *[
+                F.max_by(F.col(c), F.col(ORDER_KEY)).alias(c)
+                for c in ("invoice_no", "invoice_date", "invoice_amount")
+            ]
+        )
     )
 
 
