@@ -222,6 +222,24 @@ def dealer_feature_backfill(
 
 
 
+def dealer_feature_wide(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """The feature table for one reporting date, one row per dealer, a column per parameter."""
+    rows = feature_table.dealer_feature_rows(
+        _realms(spark, root),
+        read_table(spark, root, "ads_data"),
+        read_table(spark, root, "dealer_activity"),
+        read_table(spark, root, "billing_data"),
+        read_table(spark, root, "omniture_data"),
+        [config.as_date(as_of)],
+    )
+    return feature_table.wide_features(rows)
+
+
+def coop_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Co-op claims, net amount and reversals per dealer and calendar month."""
+    return coop.coop_monthly_spend(read_table(spark, root, "co_op_data"))
+
+
 def table_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type, rows, non-NULL values and complete rows of every column of every table."""
     return quality.table_column_profile(

@@ -42,4 +42,9 @@ def reference_sql(name: str, **params: object) -> str:
     text = _files()[name].read_text()
     values = _defaults()
     values.update({k: config.as_date(v).isoformat() for k, v in params.items()})
+    # A placeholder naming another job stands for that job's SQL, as a subquery.
+    for other in set(Template.pattern.findall(text)) - {("", k, "", "") for k in values}:
+        ref = other[1] or other[2]
+        if ref in _files() and ref != name:
+            values[ref] = reference_sql(ref, **params)
     return Template(text).substitute(values)
