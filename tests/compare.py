@@ -19,8 +19,11 @@ def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each dealer table of ``root`` as a view of its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    import os
+
     for name in DEALER_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+        if os.path.exists(f"{root}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
 
