@@ -121,8 +121,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-#: The lookup tables, which have a fixed size and may always be broadcast after a size check.
-LOOKUP_TABLES = ("realm_type", "category", "manager_master")
 
 #: Largest row count accepted for a lookup table before it is broadcast.
 LOOKUP_MAX_ROWS = 100_000

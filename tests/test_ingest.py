@@ -151,3 +151,14 @@ def test_split_member_loads_every_row(spark, folder, monkeypatch):
     assert report == {"rep_master": (50, 50, "loaded")}
     staged = [f for _, _, files in os.walk(staging) for f in files if f.endswith(".csv")]
     assert len(staged) > 10
+
+
+def test_unknown_table_is_created_with_inferred_types(spark, folder):
+    # A made-up extract that no declared schema covers.
+    archive = build(folder, members=[("promo_codes.csv", "code,discount,valid_from\nA1,5,2025-01-01\nB2,,2025-02-01\n")])
+    store = os.path.join(folder, "store")
+    assert report_of(load_archives(spark, [archive], store, RUN_1)) == {"promo_codes": (2, 1, "loaded")}
+    stored = read_stored(spark, store, "promo_codes")
+    assert stored.columns == ["created_at", "last_updated_at", "code", "discount", "valid_from"]
+    assert dict(stored.dtypes)["discount"] == "int"
+    assert [tuple(r)[2:] for r in stored.collect()] == [("A1", 5, dt.date(2025, 1, 1))]
