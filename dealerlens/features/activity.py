@@ -3,7 +3,8 @@
 ``total_days_visit_last3mon`` sums ``total_visits`` over a dealer's records dated after T3;
 ``avg_TimeSpent_60_90`` sums ``total_time_spend`` over records strictly between T3 and T2.
 Both are sums despite their names, and ``-1`` (time not tracked) is added as it is.  The
-totals sit on the qualifying records only; other records get 0.
+totals sit on the qualifying records only; other records get 0.  Only records dated after
+T3 can qualify, so only they are joined to the per-dealer totals.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from dealerlens import config
 from dealerlens.features.dimension import DealerRealms
 from dealerlens.functions import dates
-from dealerlens.operators.joins import bounded_join
+from dealerlens.operators.joins import bounded_join, split_rows
 
 ACTIVITY_COLUMNS = ["id", "dealer_id", "total_time_spend", "total_visits", "date", "realm_id"]
 
@@ -38,10 +39,12 @@ def conditional_total(test: Column, value: str) -> Column:
     return F.coalesce(F.sum(F.when(test, F.col(value))), F.lit(0)).cast("bigint")
 
 
-def activity_features(activity: DataFrame, realms: DealerRealms, as_of: dt.date) -> DataFrame:
-    """Per activity record: source columns, ``realm_id`` and the two totals."""
+def _scored(activity: DataFrame, realms: DealerRealms, as_of: dt.date, with_realm: bool) -> DataFrame:
     spark = activity.sparkSession
-    rows = realms.attach(spark, activity.select(*ACTIVITY_COLUMNS[:-1]))
+    source = activity.select(*ACTIVITY_COLUMNS[:-1])
+    recent_test = F.col("dealer_id").isNotNull() & dates.after(F.col("date"), dates.long_cutoff(as_of))
+    recent, older = split_rows(source, recent_test)
+    rows = realms.attach(spark, recent)
     tests = _tests(as_of)
     totals = (
         rows.where(tests[config.VISITS_PARAMETER][0])
@@ -49,7 +52,7 @@ def activity_features(activity: DataFrame, realms: DealerRealms, as_of: dt.date)
         .agg(*[conditional_total(t, v).alias(f"_{n}") for n, (t, v) in tests.items()])
     )
     joined = bounded_join(spark, rows, totals, "dealer_id", "left", realms.max_rows)
-    return joined.select(
+    scored = joined.select(
         *ACTIVITY_COLUMNS,
         *[
             F.when(test, F.coalesce(F.col(f"_{name}"), F.lit(0))).otherwise(F.lit(0))
@@ -57,3 +60,21 @@ def activity_features(activity: DataFrame, realms: DealerRealms, as_of: dt.date)
             for name, (test, _) in tests.items()
         ],
     )
+    if with_realm:
+        older = realms.attach(spark, older)
+    else:
+        older = older.withColumn("realm_id", F.lit(None).cast("int"))
+    rest = older.select(*ACTIVITY_COLUMNS, *[F.lit(0).cast("bigint").alias(name) for name in tests])
+    return scored.unionByName(rest)
+
+
+def activity_totals(activity: DataFrame, realms: DealerRealms, as_of: dt.date) -> DataFrame:
+    """Per activity record: ``id``, ``dealer_id`` and the two totals (0 where not qualifying)."""
+    return _scored(activity, realms, as_of, with_realm=False).select(
+        "id", "dealer_id", config.VISITS_PARAMETER, config.TIME_PARAMETER
+    )
+
+
+def activity_features(activity: DataFrame, realms: DealerRealms, as_of: dt.date) -> DataFrame:
+    """Per activity record: source columns, ``realm_id`` and the two totals."""
+    return _scored(activity, realms, as_of, with_realm=True)

@@ -7,7 +7,8 @@ counts included).  Only qualifying ads carry the value; every other ad gets 0.
 
 The per-dealer means are a grouped aggregate, so map-side partial aggregation keeps a
 dealer with a large share of the ads from landing in one task; the result has at most one
-row per known dealer and is joined back under a size check.
+row per known dealer and is joined back under a size check.  Only ads created after T3
+can qualify, so only they are joined; older ads take 0 directly.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dealerlens import config
 from dealerlens.features.dimension import DealerRealms
 from dealerlens.functions import dates
 from dealerlens.functions.labels import realm_label
-from dealerlens.operators.joins import bounded_join
+from dealerlens.operators.joins import bounded_join, split_rows
 
 AD_COLUMNS = ["dealer_id", "ad_id", "realm_id", "photo_count", "create_date"]
 
@@ -44,31 +45,48 @@ def photo_mean(qualifies: Column, photos: Column) -> Column:
     return F.try_divide(total, F.count_if(qualifies).cast("double"))
 
 
-def ads_photo_features(ads: DataFrame, realms: DealerRealms, as_of: dt.date) -> DataFrame:
-    """Per ad: source columns, ``realm_id``, the three photo means and the realm's ad label."""
+def _scored(ads: DataFrame, realms: DealerRealms, as_of: dt.date, with_realm: bool) -> DataFrame:
     spark = ads.sparkSession
-    rows = realms.attach(spark, ads.select("ad_id", "dealer_id", "photo_count", "create_date"))
+    source = ads.select("ad_id", "dealer_id", "photo_count", "create_date")
+    # Every test needs a known dealer and a date after T3; that test alone is a plain
+    # predicate, so it reaches the Parquet scan.
+    recent_test = F.col("dealer_id").isNotNull() & dates.after(
+        F.col("create_date"), dates.long_cutoff(as_of)
+    )
+    recent, older = split_rows(source, recent_test)
+    rows = realms.attach(spark, recent)
     tests = {name: _qualifies(realm, five, as_of) for name, realm, five in config.AD_FEATURES}
-    # Every test needs a known dealer and a date after T3; stating that alone lets the
-    # date reach the Parquet scan as a pushed filter.
-    recent = F.col("dealer_id").isNotNull() & dates.after(F.col("create_date"), dates.long_cutoff(as_of))
     any_test = F.lit(False)
     for test in tests.values():
         any_test = any_test | test
     means = (
-        rows.where(recent & any_test)
+        rows.where(any_test)
         .groupBy("dealer_id")
         .agg(*[photo_mean(test, F.col("photo_count")).alias(f"_{n}") for n, test in tests.items()])
     )
     joined = bounded_join(spark, rows, means, "dealer_id", "left", realms.max_rows)
-    return joined.select(
+    scored = joined.select(
         *AD_COLUMNS,
-        *[
-            F.when(test, F.col(f"_{name}")).otherwise(F.lit(0.0)).alias(name)
-            for name, test in tests.items()
-        ],
-        realm_label(F.col("realm_id"), "ad_label").alias("parameter_name"),
+        *[F.when(test, F.col(f"_{name}")).otherwise(F.lit(0.0)).alias(name) for name, test in tests.items()],
     )
+    if with_realm:
+        older = realms.attach(spark, older)
+    else:
+        older = older.withColumn("realm_id", F.lit(None).cast("int"))
+    rest = older.select(*AD_COLUMNS, *[F.lit(0.0).alias(name) for name in tests])
+    return scored.unionByName(rest)
+
+
+def ads_photo_means(ads: DataFrame, realms: DealerRealms, as_of: dt.date) -> DataFrame:
+    """Per ad: ``ad_id``, ``dealer_id`` and the three photo means (0 where not qualifying)."""
+    names = [name for name, _, _ in config.AD_FEATURES]
+    return _scored(ads, realms, as_of, with_realm=False).select("ad_id", "dealer_id", *names)
+
+
+def ads_photo_features(ads: DataFrame, realms: DealerRealms, as_of: dt.date) -> DataFrame:
+    """Per ad: source columns, ``realm_id``, the three photo means and the realm's ad label."""
+    scored = _scored(ads, realms, as_of, with_realm=True)
+    return scored.withColumn("parameter_name", realm_label(F.col("realm_id"), "ad_label"))
 
 
 def ads_features(ads: DataFrame, realms: DealerRealms, as_of: dt.date) -> DataFrame:

@@ -57,3 +57,13 @@ def bounded_join(
     if right_max_rows is not None and fits_broadcast(spark, right_max_rows, len(right.columns)):
         right = F.broadcast(right)
     return left.join(right, on, how)
+
+
+def split_rows(df: DataFrame, test) -> tuple[DataFrame, DataFrame]:
+    """Rows where ``test`` is true, and all other rows (false or NULL).
+
+    A job whose per-row value is non-zero only on rows passing a selective test (a recent
+    date) joins only those rows; the rest take their default without any join, so a join
+    that cannot be broadcast shuffles only the selected rows.
+    """
+    return df.where(test), df.where(~F.coalesce(test, F.lit(False)))

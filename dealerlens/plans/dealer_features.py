@@ -49,7 +49,7 @@ def dealer_lookup_misses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ads(spark: SparkSession, root: str, as_of) -> DataFrame:
-    return ads_f.ads_photo_features(
+    return ads_f.ads_photo_means(
         read_table(spark, root, "ads_data"), _realms(spark, root), config.as_date(as_of)
     )
 
@@ -90,14 +90,18 @@ def activity_features(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF
 
 def activity_visits_3m(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Per activity record: a realm 1 dealer's visits since T3."""
-    return activity_features(spark, root, as_of).select(
-        "id", "dealer_id", config.VISITS_PARAMETER
-    )
+    return _activity(spark, root, as_of).select("id", "dealer_id", config.VISITS_PARAMETER)
 
 
 def activity_time_60_90(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Per activity record: a realm 1 dealer's time spent between T3 and T2."""
-    return activity_features(spark, root, as_of).select("id", "dealer_id", config.TIME_PARAMETER)
+    return _activity(spark, root, as_of).select("id", "dealer_id", config.TIME_PARAMETER)
+
+
+def _activity(spark: SparkSession, root: str, as_of) -> DataFrame:
+    return activity_f.activity_totals(
+        read_table(spark, root, "dealer_activity"), _realms(spark, root), config.as_date(as_of)
+    )
 
 
 def _billing(spark: SparkSession, root: str) -> DataFrame:

@@ -89,16 +89,22 @@ def root(tmp_path_factory):
     return folder
 
 
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "sort_merge"])
 @pytest.mark.parametrize(
     "name",
-    ["ads_features", "activity_features", "billing_features", "dealer_last_billing",
-     "payment_timeliness", "web_hits_60_90", "dealer_feature_table", "dealer_feature_backfill",
-     "coop_monthly_spend"],
+    ["ads_features", "ads_photos_cycle", "activity_features", "activity_visits_3m",
+     "billing_features", "dealer_last_billing", "payment_timeliness", "web_hits_60_90",
+     "dealer_feature_table", "dealer_feature_backfill", "coop_monthly_spend"],
 )
-def test_hot_dealer_matches_reference(spark, root, name):
+def test_hot_dealer_matches_reference(spark, root, name, broadcast):
+    # Without broadcasts every dealer join is a sort-merge join over the skewed key.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.shuffle.partitions", "32")
+    if not broadcast:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         problem = diff(getattr(jobs, name)(spark, root), duck_connection(root), reference_sql(name))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert problem is None, problem
