@@ -16,7 +16,7 @@ from dealerlens import config
 from dealerlens.features import activity as activity_f
 from dealerlens.features import ads as ads_f
 from dealerlens.features import billing as billing_f
-from dealerlens.features import coop, dimension, feature_table, payments, web
+from dealerlens.features import coop, dimension, feature_table, payments, staff, web
 from dealerlens.functions import dates
 from dealerlens.ingest import quality
 from dealerlens.session import shared_path
@@ -244,6 +244,17 @@ def coop_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
     return coop.coop_monthly_spend(read_table(spark, root, "co_op_data"))
 
 
+def rep_low_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Per sales rep and manager pair: dealers assigned, billed, and billed below threshold."""
+    return staff.rep_low_billing(
+        read_table(spark, root, "dealer_rep_manager_mapping"),
+        _billing(spark, root),
+        _realms(spark, root),
+        read_table(spark, root, "rep_master"),
+        read_table(spark, root, "manager_master"),
+    )
+
+
 def table_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type, rows, non-NULL values and complete rows of every column of every table."""
     return quality.table_column_profile(

@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 
 from dealerlens import config
-from dealerlens.features import activity, ads, billing, dimension, payments, web
+from dealerlens.features import activity, ads, billing, dimension, payments, staff, web
 
 AS_OF = dt.date(2001, 8, 1)
 D = dt.date.fromisoformat
@@ -128,6 +128,36 @@ def test_dealer_last_billing(billing_rows):
     assert out == {1: 2, 2: 4, 3: 6, 4: 8, 5: 9, 6: 13}
 
 
+def test_rep_low_billing(spark, billing_rows, realms):
+    # Standing bills from BILLING: dealer 1 600 (realm 1), 2 350 (realm 2, not strictly
+    # below), 3 260 (realm 3, below 270), 4 NULL, 5 100 (no realm), 6 120 (unknown dealer).
+    assignments = spark.createDataFrame(
+        [
+            (1, 10, 1), (3, 10, 1), (3, 10, 1),  # a repeated assignment counts once
+            (3, 11, 1),                          # a reassigned dealer counts for both reps
+            (2, None, 2), (4, None, 2), (7, None, 2),  # NULL rep; NULL bill; never billed
+            (5, 99, None),                       # a rep with no staff row, no manager
+            (None, 10, 1),                       # no dealer: left out
+        ],
+        config.TABLE_SCHEMAS["dealer_rep_manager_mapping"],
+    )
+    # Made-up staff names for the test.
+    reps = spark.createDataFrame([(10, "Rep Ten"), (11, " Rep Eleven ")], config.TABLE_SCHEMAS["rep_master"])
+    managers = spark.createDataFrame([(1, "Manager One"), (2, "Manager Two")], config.TABLE_SCHEMAS["manager_master"])
+    out = staff.rep_low_billing(assignments, billing_rows, realms, reps, managers)
+    assert out.columns == [
+        "rep_id", "rep_name", "manager_id", "manager_name",
+        "dealers", "billed_dealers", "low_billed_dealers", "low_billed_amount",
+    ]
+    got = sorted((tuple(r) for r in out.collect()), key=lambda r: (r[0] is None, r[0] or 0))
+    assert got == [
+        (10, "Rep Ten", 1, "Manager One", 2, 2, 1, Decimal("260.00")),
+        (11, " Rep Eleven ", 1, "Manager One", 1, 1, 1, Decimal("260.00")),
+        (99, None, None, None, 1, 1, 0, Decimal("0.00")),
+        (None, None, 2, "Manager Two", 3, 1, 0, Decimal("0.00")),
+    ]
+
+
 def test_payment_timeliness(spark, realms):
     due = D("2025-05-01")
     cases = [  # invoice, paid, payment_time, label

@@ -1,7 +1,8 @@
 """One dealer holding a third of every fact table, spread over many partitions.
 
 Every feature job must still equal its reference SQL.  The tables are made up for the
-test: random rows with NULLs, repeated rows, unknown dealers and a hot dealer 7.
+test: random rows with NULLs, repeated rows, unknown dealers, a hot dealer 7 and a hot
+sales rep 70.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dealerlens.reference_sql import reference_sql
 from tests.compare import diff, duck_connection
 
 HOT = 7
+HOT_REP = 70
 N_FACT = 3000
 
 
@@ -86,6 +88,20 @@ def root(tmp_path_factory):
            s([("co_op_id", pa.int64()), ("dealer_id", pa.int64()), ("co_op_date", pa.date32()),
               ("co_op_amount", pa.decimal128(12, 2))]),
            [(n, _dealer(rng, n), _maybe(rng, _day(rng)), Decimal(rng.randrange(-50, 200))) for n in range(300)])
+    # Rep 70 holds a third of the assignments; some reps are NULL or have no staff row.
+    staff_rng = random.Random(12)
+    assigned = [
+        (d, HOT_REP if d % 3 == 0 else _maybe(staff_rng, staff_rng.choice([71, 72, 73, 999])),
+         _maybe(staff_rng, staff_rng.choice([1, 2, 3])))
+        for d in [-1, 999, *range(1, N_FACT)]
+    ]
+    assigned += assigned[:40]  # repeated rows
+    _write(folder, "dealer_rep_manager_mapping",
+           s([("dealer_id", pa.int64()), ("rep_id", pa.int64()), ("manager_id", pa.int32())]), assigned)
+    _write(folder, "rep_master", s([("rep_id", pa.int64()), ("rep_name", pa.string())]),
+           [(r, f"R{r}") for r in (HOT_REP, 71, 72, 73)])
+    _write(folder, "manager_master", s([("manager_id", pa.int32()), ("manager_name", pa.string())]),
+           [(1, "M1"), (2, "M2")])
     return folder
 
 
@@ -94,7 +110,7 @@ def root(tmp_path_factory):
     "name",
     ["ads_features", "ads_photos_cycle", "activity_features", "activity_visits_3m",
      "billing_features", "dealer_last_billing", "payment_timeliness", "web_hits_60_90",
-     "dealer_feature_table", "dealer_feature_backfill", "coop_monthly_spend"],
+     "dealer_feature_table", "dealer_feature_backfill", "coop_monthly_spend", "rep_low_billing"],
 )
 def test_hot_dealer_matches_reference(spark, root, name, broadcast):
     # Without broadcasts every dealer join is a sort-merge join over the skewed key.
