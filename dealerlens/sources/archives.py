@@ -217,10 +217,21 @@ def stage_members(members_df: DataFrame, staging: str, part_bytes: int | None =
     Returns ``archive_path``, ``member_index``, ``staged_dir``, ``parts``, ``staged_bytes``
     and ``error`` per member.
     """
-    loadable = members_df.where(F.col("table_name").isNotNull()).select(
-        "archive_path", "member_index"
+    spark = members_df.sparkSession
+    # Member metadata only, one row per member: number the members on the driver, largest
+    # first, so that each task stages exactly one member and the longest unpacking starts
+    # first.  Hash partitioning would leave some tasks empty and give others several.
+    size = F.col("size") if "size" in members_df.columns else F.lit(None).cast("long")
+    loadable = (
+        members_df.where(F.col("table_name").isNotNull())
+        .select("archive_path", "member_index", size.alias("size"))
+        .orderBy(F.desc_nulls_last("size"), "archive_path", "member_index")
+        .collect()
     )
-    n = max(1, loadable.count())
-    return loadable.repartition(n, "archive_path", "member_index").mapInArrow(
+    slotted = spark.createDataFrame(
+        [(slot, r["archive_path"], r["member_index"]) for slot, r in enumerate(loadable)],
+        "stage_slot int, archive_path string, member_index int",
+    )
+    return slotted.repartitionById(max(1, len(loadable)), "stage_slot").mapInArrow(
         _stager(staging.rstrip("/"), part_bytes or PART_BYTES), STAGED_SCHEMA
     )
