@@ -162,3 +162,18 @@ def test_unknown_table_is_created_with_inferred_types(spark, folder):
     assert stored.columns == ["created_at", "last_updated_at", "code", "discount", "valid_from"]
     assert dict(stored.dtypes)["discount"] == "int"
     assert [tuple(r)[2:] for r in stored.collect()] == [("A1", 5, dt.date(2025, 1, 1))]
+
+
+def test_each_member_is_staged_in_its_own_task(spark, folder):
+    from dealerlens.sources import archives
+
+    first, second = build(folder, "a.zip"), build(folder, "b.zip", MEMBERS[:3])
+    paths = spark.createDataFrame([(first,), (second,)], "path string")
+    manifest = archives.members(paths)
+    loadable = manifest.where(F.col("table_name").isNotNull()).count()
+    staged = archives.stage_members(manifest, os.path.join(folder, "staging"))
+    assert staged.rdd.getNumPartitions() == loadable == 10
+    rows = staged.collect()
+    assert len(rows) == loadable and all(r["error"] is None for r in rows)
+    assert len({r["staged_dir"] for r in rows}) == loadable
+    assert [len(list(p)) for p in staged.rdd.glom().collect()] == [1] * loadable
