@@ -125,7 +125,12 @@ def members(archives: DataFrame) -> DataFrame:
     Columns: ``archive_path``, ``archive`` (file name), ``member_index``, ``member`` (stored
     name with folders), ``size`` (uncompressed bytes), ``safe`` and ``table_name``.
     """
-    listed = archives.select("path").repartition("path").mapInArrow(_list_members, MEMBER_SCHEMA)
+    paths = archives.select("path")
+    # The path rows are tiny, so adaptive execution would merge them into one task and
+    # open every archive serially; a fixed partition count keeps the opens parallel.
+    spark = archives.sparkSession
+    n = max(1, min(paths.count(), spark.sparkContext.defaultParallelism))
+    listed = paths.repartition(n, "path").mapInArrow(_list_members, MEMBER_SCHEMA)
     return listed.withColumn("table_name", table_name_of(F.col("member"), F.col("safe")))
 
 

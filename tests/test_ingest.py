@@ -170,6 +170,7 @@ def test_each_member_is_staged_in_its_own_task(spark, folder):
     first, second = build(folder, "a.zip"), build(folder, "b.zip", MEMBERS[:3])
     paths = spark.createDataFrame([(first,), (second,)], "path string")
     manifest = archives.members(paths)
+    assert manifest.rdd.getNumPartitions() == 2  # archives are opened in parallel
     loadable = manifest.where(F.col("table_name").isNotNull()).count()
     staged = archives.stage_members(manifest, os.path.join(folder, "staging"))
     assert staged.rdd.getNumPartitions() == loadable == 10
