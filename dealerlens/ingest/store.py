@@ -42,10 +42,12 @@ AUDIT_SCHEMA = T.StructType(
 
 
 def table_location(store: str, table: str) -> str:
+    """The folder holding ``table`` in ``store``."""
     return f"{store.rstrip('/')}/{table}"
 
 
 def audit_fields() -> list[T.StructField]:
+    """The two load-time stamp columns every stored row carries."""
     return [T.StructField(name, T.TimestampType(), True) for name in config.AUDIT_COLUMNS]
 
 
