@@ -38,10 +38,14 @@ def fits_broadcast(spark: SparkSession, max_rows: int, n_columns: int) -> bool:
 
 
 def checked_lookup(df: DataFrame, max_rows: int = config.LOOKUP_MAX_ROWS) -> DataFrame:
-    """A fixed-size lookup table, marked for broadcast after proving its row count."""
-    rows = df.count()
-    if rows > max_rows:
-        raise ValueError(f"lookup table has {rows} rows, more than {max_rows}")
+    """A lookup table, marked for broadcast once its row count is proven small.
+
+    Lookups join on a few low-cardinality names, so a shuffle join would put every dealer
+    of one realm into one task; within ``max_rows`` the table is always broadcast.  A
+    larger table is left to Spark's join planning (sort-merge with adaptive skew splits).
+    """
+    if df.count() > max_rows:
+        return df
     return F.broadcast(df)
 
 
