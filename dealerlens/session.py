@@ -1,8 +1,8 @@
 """Where jobs keep intermediate and output data.
 
-Jobs that materialise data (checkpoints, staged archive members, feature tables written by
-the convenience runners) keep it under the shared folder the cluster names in
-``spark.checkpoint.dir``.  Only a local session without that setting gets a fresh folder of
+Jobs that materialise data (the ordered billing scan, staged archive members, feature
+tables written by the convenience runners) keep it under the shared folder the cluster
+names in ``spark.checkpoint.dir``.  Only a local session without that setting gets a fresh folder of
 its own, so that tests and laptops work without configuration.
 """
 
@@ -39,8 +39,3 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, not yet existing path below the shared folder, unique to this call."""
     return shared_path(spark, *parts, uuid.uuid4().hex)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable in this session."""
-    shared_root(spark)
