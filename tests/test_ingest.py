@@ -178,3 +178,9 @@ def test_each_member_is_staged_in_its_own_task(spark, folder):
     assert len(rows) == loadable and all(r["error"] is None for r in rows)
     assert len({r["staged_dir"] for r in rows}) == loadable
     assert [len(list(p)) for p in staged.rdd.glom().collect()] == [1] * loadable
+
+
+def test_archive_without_csv_members_loads_nothing(spark, folder):
+    archive = build(folder, members=[("notes.txt", "not a table\n"), ("sub/readme.md", "# x\n")])
+    report = load_archives(spark, [archive], os.path.join(folder, "store"), RUN_1)
+    assert report.count() == 0
