@@ -75,6 +75,7 @@ def root(tmp_path_factory):
         paid = _maybe(rng, dt.datetime.combine(due, dt.time(rng.randrange(24))) +
                       dt.timedelta(days=rng.randrange(-10, 60)), 0.1)
         bills.append((n // 2 if n % 10 == 0 else n + 10_000, _dealer(rng, n), amount, day, due, paid))
+    bills += [bills[3]] * 1000  # one invoice of the hot dealer, loaded a thousand times over
     _write(folder, "billing_data",
            s([("invoice_no", pa.int64()), ("dealer_id", pa.int64()),
               ("invoice_amount", pa.decimal128(12, 2)), ("invoice_date", pa.date32()),
