@@ -19,7 +19,8 @@ def plan_of(df) -> str:
 @pytest.mark.parametrize(
     "name",
     ["ads_features", "activity_features", "billing_features", "payment_timeliness",
-     "web_hits_60_90", "dealer_lookup_misses", "orphan_key_report"],
+     "web_hits_60_90", "dealer_lookup_misses", "orphan_key_report", "rep_low_billing",
+     "coop_monthly_spend", "dealer_feature_wide"],
 )
 def test_no_row_at_a_time_python(spark, root, name):
     plan = plan_of(getattr(jobs, name)(spark, root))
@@ -32,6 +33,11 @@ def test_date_band_reaches_the_scan(spark, root):
 
 
 def test_per_dealer_features_use_no_dealer_window(spark, root):
-    for name in ("ads_features", "activity_features", "billing_features"):
+    for name in ("ads_features", "activity_features", "billing_features", "rep_low_billing"):
         plan = plan_of(getattr(jobs, name)(spark, root))
         assert "windowspecdefinition(dealer_id" not in plan, name
+
+
+def test_recent_ad_cutoff_reaches_the_scan(spark, root):
+    plan = plan_of(jobs.ads_photos_cycle(spark, root))
+    assert "GreaterThan(create_date" in plan
