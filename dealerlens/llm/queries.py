@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from dealerlens.llm.fingerprints import fingerprint_edits
 from dealerlens.llm.mixing import mix_documents
+from dealerlens.llm.near_vectors import near_vectors
 from dealerlens.llm.packing import Limits, pack_documents
+from dealerlens.llm.page_text import extract_pages
 from dealerlens.llm.secrets import secret_report
 from dealerlens.llm.sharding import shard_documents
+from dealerlens.llm.similar_sets import shingle_groups
 from dealerlens.llm.token_store import read_tokens, write_tokens
+from dealerlens.llm.toxicity import REJECTED, fit_toxicity, score_toxicity
 from dealerlens.session import fresh_path
 
 SHARDS = 8
@@ -79,3 +83,26 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """A mix of one and a half times all words, by source weights, repeating nothing more than twice."""
     return mix_documents(documents(spark, root), SOURCE_WEIGHTS, share=1.5, most=2, seed=7).drop("source")
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate embeddings of one label; the first vector of each group is kept."""
+    found = near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), least=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by the similarity of their three-word shingles."""
+    return shingle_groups(documents(spark, root), width=3, similarity=0.9)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The severity of all documents, by a model fitted on the labelled ones."""
+    docs = documents(spark, root)
+    scored = score_toxicity(docs, fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    return scored.withColumn("toxic", F.col("toxic_chance") >= REJECTED)
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of all pages."""
+    return extract_pages(spark.read.parquet(f"{root}/pages.parquet"))

@@ -41,11 +41,15 @@ class WordHasher:
     def __init__(self) -> None:
         self._up = self._down = np.empty(0, dtype=np.uint64)
 
-    def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word hashes of the texts data[bounds[i]:bounds[i + 1]], and where each text's words begin."""
+    def words(self, data: np.ndarray, bounds: np.ndarray, beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+        """Word hashes of the texts data[bounds[i]:bounds[i + 1]], and where each text's words begin.
+
+        For each length in `beginnings` follow the hashes of the words' first bytes, where a word
+        is longer; shorter words keep their own.
+        """
         n = len(data)
         if n == 0:
-            return np.empty(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64)
+            return np.empty(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64), *[np.empty(0, dtype=np.uint64)] * len(beginnings)
         if len(self._up) < n + 1:
             self._up, self._down = _powers(_BASE, n + 1), _powers(_INVERSE, n + 1)
         space = _SPACE[data]
@@ -58,37 +62,50 @@ class WordHasher:
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * self._up[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self._down[starts])
-        return hashes, np.searchsorted(starts, bounds)
+        own = [mix((sums[to] - sums[starts]) * self._down[starts]) for to in (ends, *[np.minimum(ends, starts + k) for k in beginnings])]
+        return own[0], np.searchsorted(starts, bounds), *own[1:]
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingles of `width` words, sorted; a shorter text is one shingle.
-
-    Null texts and texts without words give an empty array.
-    """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
+def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of the texts and their bounds, a slice at a time."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
-    data = np.frombuffer(body, dtype=np.uint8) if body else np.empty(0, dtype=np.uint8)
-    hasher, at = WordHasher(), 0
+    data, at = np.frombuffer(body, dtype=np.uint8) if body else np.empty(0, dtype=np.uint8), 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
-        bounds = offsets[at : to + 1] - offsets[at]
-        words, begins = hasher.words(data[offsets[at] : offsets[to]], bounds)
+        yield data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
+        at = to
+
+
+def word_features(texts: pa.Array, beginnings: tuple[int, ...], buckets: int) -> Iterator[np.ndarray]:
+    """Each text's distinct words and word beginnings as sorted numbers below `buckets`."""
+    hasher = WordHasher()
+    for data, bounds in _slices(texts):
+        words, begins, *parts = hasher.words(data, bounds, beginnings)
+        found = np.stack([words, *[part + np.uint64(k + 1) for k, part in enumerate(parts)]]) % np.uint64(buckets)
+        for a, b in zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True):
+            yield np.unique(found[:, a:b]).astype(np.int32)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles of `width` words, sorted; a shorter text is one shingle.
+
+    Null texts and texts without words give an empty array.
+    """
+    hasher = WordHasher()
+    for data, bounds in _slices(texts):
+        words, begins = hasher.words(data, bounds)
         shingles = words.copy()
-        for k in range(1, width):
-            shingles[:-k] = mix(shingles[:-k] * np.uint64(0x100000001B3) + words[k:]) if k < len(words) else shingles[:-k]
+        for k in range(1, min(width, len(words))):
+            shingles[:-k] = mix(shingles[:-k] * np.uint64(0x100000001B3) + words[k:])
         for a, b in zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True):
             if b - a >= width:
                 yield np.unique(shingles[a : b - width + 1])
             elif b > a:
-                whole = words[a:b].sum(dtype=np.uint64) * np.uint64(b - a + 1)
-                for w in words[a:b]:
-                    whole = mix(np.array([whole * np.uint64(31) + w], dtype=np.uint64))[0]
-                yield np.array([whole], dtype=np.uint64)
+                whole = np.array([b - a], dtype=np.uint64)
+                for k in range(a, b):
+                    whole = mix(whole * np.uint64(0x100000001B3) + words[k])
+                yield whole
             else:
                 yield np.empty(0, dtype=np.uint64)
-        at = to
