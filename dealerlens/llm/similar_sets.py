@@ -18,12 +18,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlens.llm.components import components
 from dealerlens.llm.frames import stored
-from dealerlens.llm.mixing import word_count
 from dealerlens.llm.shingles import mix, shingle_sets
 
 #: Sizes within a class differ by this factor at most.
@@ -34,6 +33,8 @@ _PART_COST = 4
 _SMALL = 24
 #: Sets that meet in one task; longer lists are dealt into pairs of chunks.
 _MEET = 1024
+#: Remainders of document ids that a filter tells apart; above so many ids it lets some more rows pass.
+_MARKS = 1 << 23
 
 
 def _subset_count(size: int, similarity: float) -> int:
@@ -174,18 +175,27 @@ def _linked(members: DataFrame, value: str, similarity: float, judge: Callable)
     return met.mapInArrow(edges, "a long, b long")
 
 
-def _lists(sets: DataFrame) -> DataFrame:
+def _lists(distinct: DataFrame) -> DataFrame:
     """(list, set_id) for keys that different sets share; lists with the same members are kept once."""
-    postings = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = (
-        postings.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high").select("key")
-    )
-    members = stored(postings.join(shared, "key").distinct(), "set-lists")
+    on_key = Window.partitionBy("key")
+    postings = distinct.select("set_id", F.explode("keys").alias("key"))
+    shared = postings.withColumn("low", F.min("set_id").over(on_key)).withColumn("high", F.max("set_id").over(on_key))
+    members = stored(shared.where("low <> high").select("key", "set_id").distinct(), "set-lists")
     name = F.xxhash64(F.count(F.lit(1)), F.sum(F.xxhash64("set_id") % (1 << 40)), F.sum(F.xxhash64("set_id", F.lit(1)) % (1 << 40)))
     kept = members.groupBy("key").agg(name.alias("list")).groupBy("list").agg(F.min("key").alias("key"))
     return members.join(kept, "key").select("list", "set_id")
 
 
+def _marks(rows: DataFrame) -> np.ndarray:
+    """Which remainders of doc_id occur, as _MARKS bits: a filter of a fixed size for rows to leave out early."""
+    place = F.pmod("doc_id", F.lit(_MARKS)) + 1
+    found = rows.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((_MARKS // 32768, 4096), dtype=np.uint8)
+    for r in found.toLocalIterator():
+        marks[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return np.unpackbits(marks.ravel(), bitorder="little").astype(bool)
+
+
 def shingle_groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -195,7 +205,8 @@ def shingle_groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     sets count as one until the end, so copies cost nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    few = texts.select((word_count(F.col("text")) - (width - 1)).alias("size")).where(F.col("size").between(1, _SMALL))
+    words = F.size(F.split("text", r"[\x20\x09-\x0D]+", _SMALL + width + 1))  # stops where sets are no longer small
+    few = texts.select((words - (width - 1)).alias("size")).where(F.col("size").between(1, _SMALL))
     boundary = cheapest_boundary({r["size"]: r["count"] for r in few.groupBy("size").count().collect()}, similarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,16 +223,22 @@ def shingle_groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
                     names=["doc_id", "size", "set_id", "sketch", "keys"],
                 )
 
+    sets = stored(texts.mapInArrow(describe, "doc_id long, size long, set_id long, sketch binary, keys array<long>"), "shingle-sets")
+    distinct = sets.where("size > 0").groupBy("set_id")
+    lists = _lists(distinct.agg(F.first("keys").alias("keys")))
+    firsts = stored(distinct.agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "distinct-sets")
+    likely = components(_linked(lists.join(firsts, "set_id"), "sketch", similarity, _sketch_links))
+    compared = stored(likely.select(F.col("id").alias("set_id"), F.col("component").alias("list")).join(firsts.drop("sketch"), "set_id"), "likely-sets")
+    marks = docs.sparkSession.sparkContext.broadcast(np.packbits(_marks(compared)))
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(marks.value).astype(bool)
         for batch in batches:
-            sets = pa.array([x.tobytes() for x in shingle_sets(batch["text"], width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch[c] for c in ("list", "set_id", "size")] + [sets], names=["list", "set_id", "size", "shingles"])
+            part = batch.filter(pa.array(marked[batch["doc_id"].fill_null(0).to_numpy() % _MARKS]))
+            found = pa.array([x.tobytes() for x in shingle_sets(part["text"], width)], pa.binary())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], found], names=["doc_id", "shingles"])
 
-    sets = stored(texts.mapInArrow(describe, "doc_id long, size long, set_id long, sketch binary, keys array<long>"), "shingle-sets")
-    distinct = sets.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    likely = components(_linked(_lists(sets).join(distinct, "set_id"), "sketch", similarity, _sketch_links))
-    compared = stored(likely.select(F.col("id").alias("set_id"), F.col("component").alias("list")).join(distinct.drop("sketch"), "set_id"), "likely-sets")
-    members = compared.join(texts, "doc_id").select("list", "set_id", "size", "text").mapInArrow(whole, "list long, set_id long, size long, shingles binary")
+    members = compared.join(texts.mapInArrow(whole, "doc_id long, shingles binary"), "doc_id").select("list", "set_id", "size", "shingles")
     linked = components(_linked(members, "shingles", similarity, _set_links))
     groups = sets.select("doc_id", "size", "set_id").join(linked, F.col("set_id") == F.col("id"), "left").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("component", "set_id"))
