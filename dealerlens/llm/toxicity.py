@@ -21,7 +21,7 @@ from dealerlens.llm.shingles import word_features
 BUCKETS = 1 << 18
 BEGINNINGS = (4, 5, 6)
 #: Labelled documents that a model is fitted on at most; they are chosen by a hash of their ids.
-SAMPLE = 12_000
+SAMPLE = 8_000
 #: Texts whose chance of any grade above 0 reaches this count as toxic.  One or two telling words
 #: put a text in the lowest toxic grade, whose chances are modest, so the mark lies below a half.
 REJECTED = 0.2
@@ -44,7 +44,10 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 def _holders(documents: list[np.ndarray], of: np.ndarray) -> np.ndarray:
     """How many of the chosen documents hold each feature."""
-    return np.bincount(np.concatenate([*[documents[i] for i in np.flatnonzero(of)], np.empty(0, np.int32)]), minlength=BUCKETS)
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for i in np.flatnonzero(of):
+        counts[documents[i]] += 1  # a document's features are distinct
+    return counts
 
 
 def telling_features(documents: list[np.ndarray], toxic: np.ndarray, least: int = 3, deviations: float = 5.0) -> np.ndarray:
@@ -69,10 +72,10 @@ def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 600, decay
     """
     top = max(1, int(grades.max(initial=0)))
     above = (grades[:, None] > np.arange(top)).astype(float)
-    rows = np.repeat(np.arange(len(documents)), [len(x) for x in documents])
-    columns = np.concatenate([*documents, np.empty(0, np.int32)]).astype(np.int64)
     telling = telling_features(documents, grades > 0)
-    rows, columns = rows[telling[columns]], columns[telling[columns]]
+    held = [x[telling[x]] for x in documents]
+    rows = np.repeat(np.arange(len(held)), [len(x) for x in held])
+    columns = np.concatenate([*held, np.empty(0, np.int32)]).astype(np.int64)
     used, columns = np.unique(columns, return_inverse=True)
     n = len(used)
     share = np.clip(above.mean(axis=0), 1e-4, 1 - 1e-4) if len(grades) else np.full(top, 1e-4)
