@@ -98,16 +98,20 @@ def low_billing_flags(standing_amount: str = "last_month_billing_amount") -> dic
     return flags
 
 
+def standing_amounts(movements: DataFrame) -> DataFrame:
+    """Per billed dealer: the amount of its standing invoice."""
+    return standing_invoices(movements).select(
+        "dealer_id", F.col("invoice_amount").alias("last_month_billing_amount")
+    )
+
+
 def billing_with_standing(billing: DataFrame, realms: DealerRealms) -> DataFrame:
     """Billing movements plus ``realm_id``, the standing bill and the flags."""
-    spark = billing.sparkSession
     moves = billing_movements(billing)
-    standing = standing_invoices(moves).select(
-        "dealer_id", F.col("invoice_amount").alias("last_month_billing_amount")
-    )
-    # The standing table has one row per billed dealer; with no proven bound on the number
-    # of unknown dealer ids, the join is left to adaptive execution.
-    rows = realms.attach(spark, moves).join(standing, "dealer_id", "left")
+    # Realm and standing bill are put together per dealer first, so invoices are joined once
+    # and adaptive execution can split a hot dealer's partition.
+    dealers = realms.df.join(standing_amounts(moves), "dealer_id", "full")
+    rows = moves.join(dealers, "dealer_id", "left")
     return rows.select("*", *[col.alias(name) for name, col in low_billing_flags().items()])
 
 

@@ -72,8 +72,8 @@ def load_archives(
     manifest = archives_mod.members(archive_paths)
     listed = manifest.orderBy("archive_path", "member_index").collect()
     if not listed:
-        return _report(spark, store, run_ts)
-    manifest_df = spark.createDataFrame(listed, manifest.schema)
+        return _report(spark, store, run_ts, set())
+    manifest_df = spark.createDataFrame(listed, manifest.schema).where("error IS NULL")
     staged = {
         (r["archive_path"], r["member_index"]): r
         for r in archives_mod.stage_members(manifest_df, staging).collect()
@@ -82,14 +82,17 @@ def load_archives(
     records: list[dict] = []
     tables: dict[str, list[dict]] = {}
     for m in listed:
-        if m["table_name"] is None:
+        if m["table_name"] is None and m["error"] is None:
             continue
         rec = {
             "run_ts": run_ts, "archive": m["archive"], "member": m["member"],
             "table_name": m["table_name"], "rows_read": None, "rows_kept": 0,
-            "status": "failed", "error": None, "started_at": started, "run_date": run_ts.date(),
+            "status": "failed", "error": m["error"], "started_at": started, "run_date": run_ts.date(),
+            store_mod.ARCHIVE_COLUMN: store_mod.archive_key(m["archive_path"]),
         }
         records.append(rec)
+        if m["error"]:  # the archive itself can't be read
+            continue
         stage = staged.get((m["archive_path"], m["member_index"]))
         if stage is None or stage["error"]:
             rec["error"] = stage["error"] if stage else "not staged"
@@ -109,15 +112,24 @@ def load_archives(
     for rec in records:
         rec["ended_at"] = ended
     store_mod.write_audit(spark, store, records)
-    return _report(spark, store, run_ts)
+    return _report(spark, store, run_ts, {r[store_mod.ARCHIVE_COLUMN] for r in records})
 
 
 def _load_table(spark, store: str, table: str, recs: list[dict], run_ts: dt.datetime) -> None:
+    folders = {id(rec): rec.pop("_dir") for rec in recs}
+    if not _write_members(spark, store, table, recs, folders, run_ts) and len(recs) > 1:
+        for rec in recs:  # one member's values were rejected: the others still load
+            rec["error"] = None
+            _write_members(spark, store, table, [rec], folders, run_ts)
+
+
+def _write_members(spark, store: str, table: str, recs: list[dict], folders: dict[int, str], run_ts: dt.datetime) -> bool:
+    """Write some members of a table in one job; False if the write was rejected as a whole."""
     parts: list[DataFrame] = []
     observed: list[tuple[dict, Observation, Observation]] = []
     for rec in recs:
         try:
-            rows, reason, text = _member_frame(spark, rec.pop("_dir"), table, store)
+            rows, reason, text = _member_frame(spark, folders[id(rec)], table, store)
         except Exception as err:  # an unreadable member fails alone
             rec["error"] = f"{type(err).__name__}: {err}"
             continue
@@ -134,12 +146,13 @@ def _load_table(spark, store: str, table: str, recs: list[dict], run_ts: dt.date
         stamp = F.lit(run_ts).cast("timestamp")
         parts.append(
             complete.select(
-                stamp.alias(config.AUDIT_COLUMNS[0]), stamp.alias(config.AUDIT_COLUMNS[1]), "*"
+                stamp.alias(config.AUDIT_COLUMNS[0]), stamp.alias(config.AUDIT_COLUMNS[1]), "*",
+                F.lit(rec[store_mod.ARCHIVE_COLUMN]).alias(store_mod.ARCHIVE_COLUMN),
             )
         )
         observed.append((rec, read_obs, kept_obs))
     if not parts:
-        return
+        return True
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -147,16 +160,21 @@ def _load_table(spark, store: str, table: str, recs: list[dict], run_ts: dt.date
         store_mod.append(out, store, table)
     except Exception as err:  # the target rejected the write: record it, go on
         for rec, _, _ in observed:
-            rec["error"] = f"{type(err).__name__}: {err}"[:2000]
-        return
+            rec["error"] = f"{type(err).__name__}: {err}"
+        return False
     for rec, read_obs, kept_obs in observed:
         rec["rows_read"] = read_obs.get["n"]
         rec["rows_kept"] = kept_obs.get["n"]
         rec["status"] = "loaded"
+    for archive in {r[store_mod.ARCHIVE_COLUMN] for r, _, _ in observed}:
+        if not any(r["rows_kept"] for r, _, _ in observed if r[store_mod.ARCHIVE_COLUMN] == archive):
+            store_mod.clear_partition(out.limit(0), store, table, run_ts, archive)
+    return True
 
 
-def _report(spark: SparkSession, store: str, run_ts: dt.datetime) -> DataFrame:
-    return store_mod.read_audit_of(spark, store, run_ts).select(*REPORT_COLUMNS)
+def _report(spark: SparkSession, store: str, run_ts: dt.datetime, archives: set[str]) -> DataFrame:
+    own = F.col(store_mod.ARCHIVE_COLUMN).isin(sorted(archives))
+    return store_mod.read_audit_of(spark, store, run_ts).where(own).select(*REPORT_COLUMNS)
 
 
 def load_archive(

@@ -2,11 +2,12 @@
 
 A *store* is a folder with one Parquet dataset per table, ``<store>/<table>``.  Every row
 carries the audit columns ``created_at`` and ``last_updated_at`` in front of the table's
-own columns.  The data is partitioned by ``created_at``, the load time, so each load of a
-table lands in its own partition:
+own columns.  The data is partitioned by ``created_at``, the load time, and by the archive
+the rows came from, so each archive's load of a table lands in its own partition:
 
 * a second load of the same archive (a new load time) appends, and never touches what an
   earlier load stored;
+* archives loaded with the same load time lie side by side;
 * a load that is re-run with the same load time - after a stop part-way - replaces only
   the partition that run writes, so the tables end as if it had run once.
 """
@@ -14,6 +15,8 @@ table lands in its own partition:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,9 @@ from dealerlens import config
 
 AUDIT_TABLE = "_load_audit"
 
+#: Partition column naming the archive that rows came from; no part of what a table returns.
+ARCHIVE_COLUMN = "loaded_archive"
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("run_ts", T.TimestampType(), False),
@@ -37,6 +43,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("started_at", T.TimestampType(), True),
         T.StructField("ended_at", T.TimestampType(), True),
         T.StructField("run_date", T.DateType(), False),
+        T.StructField(ARCHIVE_COLUMN, T.StringType(), True),
     ]
 )
 
@@ -55,7 +62,7 @@ def stored_schema(spark: SparkSession, store: str, table: str) -> T.StructType |
     """The table's own columns (audit columns excluded), from its files or its declaration."""
     try:
         found = spark.read.parquet(table_location(store, table)).schema
-        fields = [f for f in found.fields if f.name not in config.AUDIT_COLUMNS]
+        fields = [f for f in found.fields if f.name not in (*config.AUDIT_COLUMNS, ARCHIVE_COLUMN)]
         return T.StructType(fields)
     except AnalysisException:
         return config.TABLE_SCHEMAS.get(table)
@@ -75,23 +82,44 @@ def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
 
 
 def append(rows: DataFrame, store: str, table: str) -> None:
-    """Write ``rows`` (audit columns first) as the table's partitions for their load time.
+    """Write ``rows`` (audit columns and ``ARCHIVE_COLUMN`` included) as the table's partitions.
 
-    Only the ``created_at`` partitions present in ``rows`` are written; any earlier content
-    of those partitions is replaced, every other partition is left as it is.
+    Only the partitions present in ``rows`` - a load time and an archive each - are written;
+    any earlier content of those is replaced, every other partition is left as it is.
     """
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("created_at")
+        .partitionBy("created_at", ARCHIVE_COLUMN)
         .parquet(table_location(store, table))
     )
 
 
+def archive_key(path: str) -> str:
+    """A short name for an archive's path, the same however a local path is written."""
+    return "a" + hashlib.sha1(re.sub(r"^file:/+", "/", path).encode()).hexdigest()[:16]
+
+
+def clear_partition(empty: DataFrame, store: str, table: str, run_ts: dt.datetime, archive: str) -> None:
+    """Replace an archive's partition of a load by no rows, if an earlier run stored some.
+
+    ``empty`` has the columns of ``append`` and no rows.
+    """
+    spark = empty.sparkSession
+    run = spark.range(1).select(F.lit(run_ts).cast("string")).first()[0]  # as Spark names the folder
+    path = f"{table_location(store, table)}/created_at={run.replace(':', '%3A')}/{ARCHIVE_COLUMN}={archive}"
+    try:
+        stored = not spark.read.parquet(path).isEmpty()
+    except AnalysisException:
+        return
+    if stored:
+        empty.drop("created_at", ARCHIVE_COLUMN).write.mode("overwrite").parquet(path)
+
+
 def write_audit(spark: SparkSession, store: str, records: list[dict]) -> None:
     """Store the load report of one run, one row per member, in the store's audit table.
 
-    The audit is partitioned by run; re-running a run replaces that run's report.
+    The audit is partitioned by run and archive; re-running an archive replaces its report.
     """
     if not records:
         return
@@ -101,7 +129,7 @@ def write_audit(spark: SparkSession, store: str, records: list[dict]) -> None:
         .coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_ts")
+        .partitionBy("run_ts", ARCHIVE_COLUMN)
         .parquet(table_location(store, AUDIT_TABLE))
     )
 

@@ -124,8 +124,10 @@ def billing_change_status(spark: SparkSession, root: str) -> DataFrame:
 
 def billing_last_amount(spark: SparkSession, root: str) -> DataFrame:
     """Per invoice: the dealer's standing bill."""
-    rows = billing_f.billing_with_standing(_billing(spark, root), _realms(spark, root))
-    return rows.select("invoice_no", "dealer_id", "last_month_billing_amount")
+    moves = billing_f.billing_movements(_billing(spark, root))
+    return moves.join(billing_f.standing_amounts(moves), "dealer_id", "left").select(
+        "invoice_no", "dealer_id", "last_month_billing_amount"
+    )
 
 
 def billing_low_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -43,10 +43,11 @@ MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("archive_path", T.StringType(), False),
         T.StructField("archive", T.StringType(), False),
-        T.StructField("member_index", T.IntegerType(), False),
-        T.StructField("member", T.StringType(), False),
-        T.StructField("size", T.LongType(), False),
-        T.StructField("safe", T.BooleanType(), False),
+        T.StructField("member_index", T.IntegerType(), True),
+        T.StructField("member", T.StringType(), True),
+        T.StructField("size", T.LongType(), True),
+        T.StructField("safe", T.BooleanType(), True),
+        T.StructField("error", T.StringType(), True),
     ]
 )
 
@@ -87,17 +88,19 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = {k: [] for k in MEMBER_SCHEMA.names}
         for path in batch.column("path").to_pylist():
-            filesystem, inner = _filesystem(path)
-            with filesystem.open_input_file(inner) as handle, zipfile.ZipFile(handle) as archive:
-                for index, info in enumerate(archive.infolist()):
-                    if info.is_dir():
-                        continue
-                    rows["archive_path"].append(path)
-                    rows["archive"].append(posixpath.basename(urlparse(path).path))
-                    rows["member_index"].append(index)
-                    rows["member"].append(info.filename)
-                    rows["size"].append(info.file_size)
-                    rows["safe"].append(member_is_safe(info.filename))
+            name = posixpath.basename(urlparse(path).path)
+            try:
+                filesystem, inner = _filesystem(path)
+                with filesystem.open_input_file(inner) as handle, zipfile.ZipFile(handle) as archive:
+                    found = [
+                        (path, name, index, info.filename, info.file_size, member_is_safe(info.filename), None)
+                        for index, info in enumerate(archive.infolist()) if not info.is_dir()
+                    ]
+            except Exception as err:  # a damaged archive is reported; the others are still listed
+                found = [(path, name, None, None, None, None, f"{type(err).__name__}: {err}")]
+            for row in found:
+                for column, value in zip(MEMBER_SCHEMA.names, row, strict=True):
+                    rows[column].append(value)
         yield pa.RecordBatch.from_pydict(rows, schema=_arrow(MEMBER_SCHEMA))
 
 
@@ -123,7 +126,8 @@ def members(archives: DataFrame) -> DataFrame:
     """One row per file member of each archive in ``archives`` (a ``path`` column).
 
     Columns: ``archive_path``, ``archive`` (file name), ``member_index``, ``member`` (stored
-    name with folders), ``size`` (uncompressed bytes), ``safe`` and ``table_name``.
+    name with folders), ``size`` (uncompressed bytes), ``safe``, ``error`` and ``table_name``.
+    An archive that can't be read has one row, with only its names and the ``error``.
     """
     paths = archives.select("path")
     # The path rows are tiny, so adaptive execution would merge them into one task and
@@ -136,7 +140,7 @@ def members(archives: DataFrame) -> DataFrame:
 
 def archive_member_manifest(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
     """``archive``, ``member``, ``size`` and ``table_name`` of every matching archive."""
-    return members(archive_files(spark, folder, pattern)).select(
+    return members(archive_files(spark, folder, pattern)).where("error IS NULL").select(
         "archive", "member", "size", "table_name"
     )
 

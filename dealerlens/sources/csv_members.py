@@ -3,8 +3,9 @@
 The text is read by Spark's CSV reader as strings first: headered, RFC 4180 quoting with
 doubled quotes, quoted line breaks allowed.  Fields holding a missing-value token (empty,
 ``NA``, ``N/A``, ``null``, ``NaN``, ``None`` and the other tokens pandas treats as missing)
-become NULL, and only then are the columns cast to the table's declared types; a value
-that does not parse also becomes NULL, so the load drops its row as incomplete.
+become NULL, and only then are the columns cast to the table's declared types.  A whole
+number may be written with decimals (``5.0``).  A value that its column can't hold fails the
+read with an error that names both, so that no complete row is dropped unnoticed.
 """
 
 from __future__ import annotations
@@ -36,12 +37,11 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def read_csv_inferred(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Columns typed by Spark's inference, for tables with no declared schema."""
-    return (
-        _reader(spark)
-        .option("inferSchema", "true")
-        .option("nullValue", "")
-        .csv(list(paths))
-    )
+    typed = _reader(spark).option("inferSchema", "true").option("nullValue", "").csv(list(paths))
+    return typed.select(*[
+        (missing_to_null(F.col(f"`{f.name}`")) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")).alias(f.name)
+        for f in typed.schema.fields
+    ])
 
 
 def missing_to_null(col: Column, tokens: Sequence[str] = config.MISSING_TOKENS) -> Column:
@@ -54,6 +54,14 @@ def typed_columns(text: DataFrame, schema: T.StructType) -> list[Column]:
     out = []
     for field in schema.fields:
         raw = missing_to_null(F.col(f"`{field.name}`"))
-        value = raw if isinstance(field.dataType, T.StringType) else raw.try_cast(field.dataType)
-        out.append(value.alias(field.name))
+        if isinstance(field.dataType, T.StringType):
+            out.append(raw.alias(field.name))
+            continue
+        value = raw.try_cast(field.dataType)
+        if isinstance(field.dataType, T.IntegralType):
+            number = raw.try_cast("decimal(38,10)")
+            value = F.coalesce(value, F.when(number == F.floor(number), number.try_cast(field.dataType)))
+        problem = F.concat(F.lit(f"column {field.name} can't hold "), raw, F.lit(f" as {field.dataType.simpleString()}"))
+        rejected = F.when(raw.isNotNull(), F.raise_error(problem).cast(field.dataType))
+        out.append(F.coalesce(value, rejected).alias(field.name))
     return out

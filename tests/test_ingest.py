@@ -184,3 +184,41 @@ def test_archive_without_csv_members_loads_nothing(spark, folder):
     archive = build(folder, members=[("notes.txt", "not a table\n"), ("sub/readme.md", "# x\n")])
     report = load_archives(spark, [archive], os.path.join(folder, "store"), RUN_1)
     assert report.count() == 0
+
+
+def test_archives_with_one_load_time_keep_their_own_rows(spark, folder):
+    store = os.path.join(folder, "store")
+
+    def names():
+        return {r["name"] for r in read_stored(spark, store, "category").collect()}
+
+    north = build(folder, "north.zip", [("category.csv", "id,name\n1,North\n")])
+    south = build(folder, "south.zip", [("category.csv", "id,name\n2,South\n3,Far South\n")])
+    for path in (north, south, south):
+        load_archives(spark, [path], store, RUN_1)
+    assert names() == {"North", "South", "Far South"} and read_audit(spark, store).count() == 2
+    build(folder, "south.zip", [("category.csv", "id,name\n2,\n")])
+    assert report_of(load_archives(spark, [south], store, RUN_1)) == {"category": (1, 0, "loaded")}
+    assert names() == {"North"}
+
+
+def test_no_complete_row_is_dropped(spark, folder):
+    store = os.path.join(folder, "store")
+    head = "ad_id,dealer_id,photo_count,create_date\n"
+    good = build(folder, "good.zip", [("ads_data.csv", head + "1,1,5.0,2025-05-01\n2,1,6,2025-05-01\n"), ("new.csv", "a,b\n1,x\n2,NA\n")])
+    bad = build(folder, "bad.zip", [("ads_data.csv", head + "3,1,7,01/05/2025\n")])
+    report = {(r["table_name"], r["rows_kept"], r["status"]) for r in load_archives(spark, [good, bad], store, RUN_1).collect()}
+    assert report == {("ads_data", 2, "loaded"), ("ads_data", 0, "failed"), ("new", 1, "loaded")}
+    assert sorted(r["photo_count"] for r in read_stored(spark, store, "ads_data").collect()) == [5, 6]
+    error = read_audit(spark, store).where("status = 'failed'").first()["error"]
+    assert "create_date can't hold 01/05/2025" in error
+
+
+def test_a_damaged_archive_is_reported_and_others_load(spark, folder):
+    store, damaged = os.path.join(folder, "store"), os.path.join(folder, "damaged.zip")
+    with open(damaged, "wb") as out:
+        out.write(b"not a zip")
+    report = load_archives(spark, [damaged, build(folder)], store, RUN_1).collect()
+    assert [r["status"] for r in report if r["table_name"] is None] == ["failed"]
+    assert sum(r["status"] == "loaded" for r in report) == 6
+    assert {r["archive"] for r in archive_member_manifest(spark, folder).collect()} == {"archive.zip"}
