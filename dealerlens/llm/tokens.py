@@ -35,7 +35,8 @@ class Encoder:
         self._ids: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]  # keeps no offsets
+        return np.array(found.ids, dtype="<u4").tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
         """Remember the ids of pieces, each of which follows a space."""
