@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from dealerlens.llm.packing import Limits, Packer, pack_documents
 from dealerlens.llm.token_store import read_tokens, write_tokens
+from dealerlens.llm.tokens import Encoder
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +84,16 @@ def test_uncut_examples_respect_all_three_limits():
     assert not list(large.add([("x", 0, 2000, 0)]))
     with pytest.raises(ValueError, match="exceeds the limits"):
         list(large.finish())
+
+
+def test_words_marks_and_white_space_encode_as_by_the_tokenizer(path):
+    chance = random.Random(5)
+    letters = "ab1é.,'_ -\n\t ½²sßÿŁ×々<|>"
+    texts = [None, "", " ", "a ", "a  b", "it's. 'tis's.", "<|endoftext|> b", "é́. x", "ǅ, ᾳ. 々. ", *(
+        "".join(chance.choices(letters, k=chance.randrange(1, 30))) for _ in range(3000)
+    )]
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    wanted = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    found = Encoder(path).encode(texts)
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == wanted
