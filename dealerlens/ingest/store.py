@@ -69,7 +69,10 @@ def stored_schema(spark: SparkSession, store: str, table: str) -> T.StructType |
 
 
 def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """A stored table with its audit columns first, typed as declared."""
+    """A stored table with its audit columns first, typed as declared.
+
+    A declared table that no load has stored rows of is empty; a store that doesn't exist is an error.
+    """
     own = stored_schema(spark, store, table)
     if own is None:
         raise ValueError(f"table {table} is neither stored nor declared")
@@ -77,6 +80,7 @@ def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
     try:
         df = spark.read.schema(full).parquet(table_location(store, table))
     except AnalysisException:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store)  # fails without a store
         df = spark.createDataFrame([], full)
     return df.select(*full.names)
 
