@@ -18,12 +18,12 @@ def coop_calendar(co_op: DataFrame) -> DataFrame:
 def coop_monthly_spend(co_op: DataFrame) -> DataFrame:
     """Per dealer and calendar month of the claim: claims, net amount and reversals.
 
-    Reversals (negative amounts) are netted into the amount; claims without a dealer or a
-    date are left out, NULL amounts are skipped.  A grouped aggregate, so a dealer with many
+    Reversals (negative amounts) are netted into the amount; claims without a dealer
+    are left out, undated claims count under a NULL month, NULL amounts are skipped.  A grouped aggregate, so a dealer with many
     claims is combined on each partition before the shuffle.
     """
     return (
-        co_op.where(F.col("dealer_id").isNotNull() & F.col("co_op_date").isNotNull())
+        co_op.where(F.col("dealer_id").isNotNull())
         .groupBy("dealer_id", *dates.year_month(F.col("co_op_date"), "co_op"))
         .agg(
             F.count(F.lit(1)).alias("claims"),
