@@ -2,13 +2,14 @@
 
 The graph starts from short runs of vectors that a few random orders put side by side.  Then
 the neighbours of each vector are compared with each other, which finds the neighbours of
-neighbours; every vector keeps its nearest.  Lists that are full of links are enlarged to all
-vectors that links lead to.  Comparing a few vectors with all others audits the share of links
-found, and the search goes on with new orders while it is too low.
+neighbours; every vector keeps its nearest.  Each further search lets lists that are full of
+links grow.  Comparing some vectors with all others audits the share of its links that a vector
+has found, and the search goes on with new orders while it is too low.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from dealerlens.llm.components import components
 from dealerlens.llm.frames import stored
 
-#: Vectors compared with each other in one order; neighbours kept; random orders of each search.
+#: Vectors compared with each other in one order; neighbours kept; random orders of a search at least.
 RUN, NEIGHBOURS, ORDERS = 256, 6, 3
+#: Random planes of an order; enough to tell runs apart among 2^32 vectors of a label.
+PLANES = 24
 #: Vectors of a component that meet in one task.
 _MEET = 1024
 _EDGES = "a long, b long, likeness double"
@@ -34,17 +37,32 @@ def _units(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _edges(ids: np.ndarray, units: np.ndarray, least: float, same: np.ndarray | None = None) -> list[np.ndarray]:
-    """Edges from each vector to its nearest among these, and enough links to connect what links connect."""
+def orders_needed(size: int, least: float, recall: float) -> int:
+    """Random orders that put two vectors just `least` alike into one run with a chance of `recall`.
+
+    A run among `size` vectors spans those on the same side of about log2(2 * size / RUN) planes.
+    """
+    together = (1 - math.acos(max(-1.0, min(1.0, least))) / math.pi) ** math.log2(max(1.0, 2 * size / RUN))
+    return max(ORDERS, math.ceil(math.log(max(1 - recall, 1e-6)) / math.log(max(1 - together, 1e-6))))
+
+
+def _edges(ids: np.ndarray, units: np.ndarray, least: float, same: np.ndarray | None = None, most: int = NEIGHBOURS) -> list[np.ndarray]:
+    """Edges from each vector to its nearest among these, and enough links to connect what links connect.
+
+    Links may take up to `most` places, other neighbours no more than NEIGHBOURS.
+    """
     likeness = units @ units.T
     np.fill_diagonal(likeness, -2)
     if same is not None:
         likeness[~same] = -2
-    count = min(NEIGHBOURS, len(ids) - 1)
+    count, plain = min(most, len(ids) - 1), min(NEIGHBOURS, len(ids) - 1)
     if count < 1:
         return []
-    near = np.argpartition(-likeness, count - 1, axis=1)[:, :count]
+    near = np.argpartition(-likeness, sorted({plain - 1, count - 1}), axis=1)[:, :count]
     a, b = np.repeat(np.arange(len(ids)), count), near.ravel()
+    if count > plain:
+        kept = (np.arange(len(a)) % count < plain) | (likeness[a, b] >= least)
+        a, b = a[kept], b[kept]
     left, chain = (likeness >= least).any(axis=1), []
     for root in np.flatnonzero(left):
         waiting = [root] if left[root] else []
@@ -65,15 +83,14 @@ def _as_batch(edges: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in edges], names=["a", "b", "likeness"])
 
 
-def _first_graph(vectors: DataFrame, least: float, seed: int) -> DataFrame:
+def _first_graph(vectors: DataFrame, least: float, seed: int, orders: int, most: int) -> DataFrame:
     """Edges between vectors of one label that lie near each other in one of the random orders."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _units(batch["embedding"])
-            planes = np.random.default_rng(seed).standard_normal((units.shape[1], ORDERS * 12))
-            sides = (units @ planes > 0).reshape(len(units), ORDERS, 12)
-            codes = (sides << np.arange(12)[::-1]).sum(axis=2)
+            planes = [np.random.default_rng([seed, turn]).standard_normal((units.shape[1], PLANES)) for turn in range(orders)]
+            codes = np.stack([(units @ p > 0) @ (1 << np.arange(PLANES)[::-1]) for p in planes], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch["vec_id"], batch["label"], batch["embedding"], pa.array(list(codes), pa.list_(pa.int64()))], names=["vec_id", "label", "embedding", "places"]
             )
@@ -90,23 +107,24 @@ def _first_graph(vectors: DataFrame, least: float, seed: int) -> DataFrame:
             for at in range(0, len(batch), RUN):
                 part = batch.slice(at, RUN)
                 kind = np.unique([f"{t} {x}" for t, x in zip(part["turn"].to_pylist(), part["label"].to_pylist(), strict=True)], return_inverse=True)[1]
-                if edges := _edges(part["vec_id"].to_numpy(), _units(part["embedding"]), least, kind[:, None] == kind):
+                if edges := _edges(part["vec_id"].to_numpy(), _units(part["embedding"]), least, kind[:, None] == kind, most):
                     yield _as_batch(edges)
 
     return ordered.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(runs, _EDGES)
 
 
-def _nearest(edges: DataFrame, of: str, to: str) -> DataFrame:
+def _nearest(edges: DataFrame, of: str, to: str, least: float, most: int) -> DataFrame:
     best = Window.partitionBy(of).orderBy(F.desc("likeness"), to)
-    return edges.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= NEIGHBOURS).drop("_rank")
+    places = F.when(F.col("likeness") >= least, most).otherwise(NEIGHBOURS)
+    return edges.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= places).drop("_rank")
 
 
-def _descend(vectors: DataFrame, edges: DataFrame, least: float) -> DataFrame:
+def _descend(vectors: DataFrame, edges: DataFrame, least: float, most: int) -> DataFrame:
     """Edges between neighbours of the same vector; each is neighbour of a neighbour."""
-    graph = _nearest(edges, "a", "b")
-    back = _nearest(graph, "b", "a").select(F.col("b").alias("centre"), F.col("a").alias("vec_id"))
+    graph = _nearest(edges, "a", "b", least, most)
+    back = _nearest(graph, "b", "a", least, most).select(F.col("b").alias("centre"), F.col("a").alias("vec_id"))
     around = graph.select(F.col("a").alias("centre"), F.col("b").alias("vec_id")).union(back)
-    around = around.union(vectors.select("vec_id", "vec_id")).distinct()  # at most 2 * NEIGHBOURS + 1 a centre
+    around = around.union(vectors.select("vec_id", "vec_id")).distinct()  # at most 2 * most + 1 a centre
     met = around.join(vectors.select("vec_id", "embedding"), "vec_id").repartition("centre").sortWithinPartitions("centre", "vec_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +141,7 @@ def _descend(vectors: DataFrame, edges: DataFrame, least: float) -> DataFrame:
     def joined(table: pa.RecordBatch, cuts: list[int]) -> Iterator[pa.RecordBatch]:
         if len(table):
             ids, units = table["vec_id"].to_numpy(), _units(table["embedding"])
-            found = [x for a, b in zip(cuts[:-1], cuts[1:], strict=True) if (x := _edges(ids[a:b], units[a:b], least))]
+            found = [x for a, b in zip(cuts[:-1], cuts[1:], strict=True) if (x := _edges(ids[a:b], units[a:b], least, most=most))]
             if found:
                 yield _as_batch([np.concatenate(x) for x in zip(*found, strict=True)])
 
@@ -170,7 +188,10 @@ def _link_counts(vectors: DataFrame, groups: DataFrame, least: float) -> DataFra
 
 
 def audited_recall(vectors: DataFrame, counts: DataFrame, least: float, audit: int) -> float:
-    """The share of all links of `audit` vectors, chosen by hash, that was found."""
+    """The share of its links that a vector has found, averaged over those of `audit` vectors that have any.
+
+    The vectors are chosen by hash.  Each counts alike, so a large group doesn't hide what small ones miss.
+    """
     chosen = vectors.orderBy(F.xxhash64("vec_id", F.lit(11))).limit(audit)
     asked = chosen.join(counts, "vec_id", "left").select("vec_id", "label", "embedding", "copies", F.coalesce("links", "copies").alias("links")).toArrow()
     if not len(asked):
@@ -180,23 +201,29 @@ def audited_recall(vectors: DataFrame, counts: DataFrame, least: float, audit: i
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units, labels, ids = sent.value
+        total = np.zeros(len(ids), dtype=np.int64)
         for batch in batches:
-            links = (units @ _units(batch["embedding"]).T >= least) & (labels[:, None] == np.array(batch["label"].to_pylist()))
-            links |= ids[:, None] == batch["vec_id"].to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array([int((links * batch["copies"].to_numpy()).sum())])], names=["links"])
+            for at in range(0, len(batch), _MEET):
+                part = batch.slice(at, _MEET)
+                links = (units @ _units(part["embedding"]).T >= least) & (labels[:, None] == np.array(part["label"].to_pylist()))
+                links &= ids[:, None] != part["vec_id"].to_numpy()
+                total += links @ part["copies"].to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], names=["vec_id", "links"])
 
-    everything = vectors.select("vec_id", "label", "embedding", "copies").mapInArrow(count, "links long").agg(F.sum("links")).first()[0]
-    own = sum(asked["copies"].to_pylist())
-    return (sum(asked["links"].to_pylist()) - own + 1) / (everything - own + 1)
+    everything = vectors.select("vec_id", "label", "embedding", "copies").mapInArrow(count, "vec_id long, links long")
+    true = {r["vec_id"]: r["links"] for r in everything.groupBy("vec_id").agg(F.sum("links").alias("links")).collect()}
+    found = (asked["links"].to_numpy() - asked["copies"].to_numpy()).tolist()
+    shares = [min(1.0, n / true[i]) for i, n in zip(asked["vec_id"].to_pylist(), found, strict=True) if true[i]]
+    return float(np.mean(shares)) if shares else 1.0
 
 
-def near_vectors(rows: DataFrame, least: float, recall: float = 0.99, audit: int = 256, searches: int = 4) -> DataFrame:
+def near_vectors(rows: DataFrame, least: float, recall: float = 0.99, audit: int = 2048, searches: int = 8) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of (vec_id, embedding, label).
 
     Vectors of the same label link when the cosine of their angle is at least `least`, in double
     precision.  Vectors that are null, zero, of another length than the longest or hold null or
     non-finite components link with nothing, nor do vectors without a label.  Equal vectors are
-    compared once.
+    compared once.  Raises RuntimeError if the audited recall stays below `recall` after `searches`.
     """
     whole = F.col("embedding").isNotNull() & F.col("label").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -209,15 +236,20 @@ def near_vectors(rows: DataFrame, least: float, recall: float = 0.99, audit: int
         named.groupBy("_same").agg(F.min_by(F.struct("vec_id", "label", "embedding"), "vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
         .select("first.*", "copies", "_same"), "distinct-vectors",
     )
-    edges = None
+    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    edges, orders = None, orders_needed(largest, least, recall)
     for seed in range(searches):
-        new = stored(_first_graph(vectors, least, seed), "vector-edges")
+        most = NEIGHBOURS << min(seed, 4)
+        new = stored(_first_graph(vectors, least, seed, orders, most), "vector-edges")
         edges = new if edges is None else edges.union(new)
-        edges = stored(edges.union(_descend(vectors, edges.distinct(), least)).distinct(), "vector-edges")
+        edges = stored(edges.union(_descend(vectors, edges.distinct(), least, most)).distinct(), "vector-edges")
         groups = stored(components(edges.where(F.col("likeness") >= least)), "vector-groups")
         counts = stored(_link_counts(vectors, groups.withColumnRenamed("id", "vec_id"), least), "vector-links")
-        if audited_recall(vectors, counts, least, audit) >= recall:
+        reached = audited_recall(vectors, counts, least, audit)
+        if reached >= recall:
             break
+    else:
+        raise RuntimeError(f"{searches} searches found {reached:.1%} of a vector's links on average, less than {recall:.1%}")
     found = (
         vectors.select("vec_id", "copies", "_same").join(counts, "vec_id", "left").join(groups, F.col("vec_id") == F.col("id"), "left")
         .select("_same", (F.coalesce("links", "copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))

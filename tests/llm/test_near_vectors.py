@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+import pytest
+
 from dealerlens.llm.near_vectors import near_vectors
 from tests.llm.test_similar_sets import smallest_reachable
 
@@ -35,3 +37,23 @@ def test_links_match_all_pairs(spark):
 
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA), 0.93).count() == 0
+
+
+def test_pairs_beside_a_large_group_are_found(spark):
+    rng = np.random.default_rng(8)
+    base = rng.standard_normal((12000, 32))
+    pairs = base[:3000] + 0.34 * rng.standard_normal((3000, 32))
+    crowd = base[-1] + 0.1 * rng.standard_normal((2000, 32))
+    vectors = np.concatenate([base, pairs, crowd]).astype(np.float32)
+    rows = [(k, v.tolist(), 1, 0) for k, v in enumerate(vectors)]
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors(spark.createDataFrame(rows, SCHEMA).repartition(6), 0.93).collect()}
+    a, b = base[:3000].astype(np.float32), pairs.astype(np.float32)
+    linked = np.flatnonzero((a * b).sum(axis=1) / np.linalg.norm(a, axis=1) / np.linalg.norm(b, axis=1) >= 0.9301)
+    assert len(linked) > 1000
+    assert np.mean([found[k] > 0 for k in linked.tolist()]) > 0.98
+
+
+def test_a_search_that_misses_links_fails(spark):
+    rows = [(k, [1.0, k / 1000], 1, 0) for k in range(50)]
+    with pytest.raises(RuntimeError, match="searches found"):
+        near_vectors(spark.createDataFrame(rows, SCHEMA), 0.93, recall=1.01, searches=1)
