@@ -37,6 +37,17 @@ def _units(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _of_one_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of each length of embeddings, in their order."""
+    lengths = np.diff(batch["embedding"].offsets.to_numpy())
+    if len(lengths) and (lengths == lengths[0]).all():
+        yield batch
+    elif len(lengths):
+        order = np.argsort(lengths, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+            yield batch.take(pa.array(rows))
+
+
 def orders_needed(size: int, least: float, recall: float) -> int:
     """Random orders that put two vectors just `least` alike into one run with a chance of `recall`.
 
@@ -87,7 +98,7 @@ def _first_graph(vectors: DataFrame, least: float, seed: int, orders: int, most:
     """Edges between vectors of one label that lie near each other in one of the random orders."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for mixed in batches for part in _of_one_length(mixed)):
             units = _units(batch["embedding"])
             planes = [np.random.default_rng([seed, turn]).standard_normal((units.shape[1], PLANES)) for turn in range(orders)]
             codes = np.stack([(units @ p > 0) @ (1 << np.arange(PLANES)[::-1]) for p in planes], axis=1)
@@ -104,8 +115,7 @@ def _first_graph(vectors: DataFrame, least: float, seed: int, orders: int, most:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), RUN):
-                part = batch.slice(at, RUN)
+            for part in (x for at in range(0, len(batch), RUN) for x in _of_one_length(batch.slice(at, RUN))):
                 kind = np.unique([f"{t} {x}" for t, x in zip(part["turn"].to_pylist(), part["label"].to_pylist(), strict=True)], return_inverse=True)[1]
                 if edges := _edges(part["vec_id"].to_numpy(), _units(part["embedding"]), least, kind[:, None] == kind, most):
                     yield _as_batch(edges)
@@ -133,14 +143,15 @@ def _descend(vectors: DataFrame, edges: DataFrame, least: float, most: int) -> D
             table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks().to_batches()[0]
             centres = table["centre"].to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(centres)) + 1).tolist()]
-            yield from joined(table.slice(0, cuts[-1]), cuts)
+            yield from joined(table.slice(0, cuts[-1]))
             rest = table.slice(cuts[-1])
         if rest is not None:
-            yield from joined(rest, [0, len(rest)])
+            yield from joined(rest)
 
-    def joined(table: pa.RecordBatch, cuts: list[int]) -> Iterator[pa.RecordBatch]:
-        if len(table):
-            ids, units = table["vec_id"].to_numpy(), _units(table["embedding"])
+    def joined(table: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in _of_one_length(table):
+            ids, units = part["vec_id"].to_numpy(), _units(part["embedding"])
+            cuts = [0, *(np.flatnonzero(np.diff(part["centre"].to_numpy())) + 1).tolist(), len(part)]
             found = [x for a, b in zip(cuts[:-1], cuts[1:], strict=True) if (x := _edges(ids[a:b], units[a:b], least, most=most))]
             if found:
                 yield _as_batch([np.concatenate(x) for x in zip(*found, strict=True)])
@@ -197,18 +208,22 @@ def audited_recall(vectors: DataFrame, counts: DataFrame, least: float, audit: i
     if not len(asked):
         return 1.0
     asked = asked.combine_chunks().to_batches()[0]
-    sent = vectors.sparkSession.sparkContext.broadcast((_units(asked["embedding"]), np.array(asked["label"].to_pylist()), asked["vec_id"].to_numpy()))
+    sent = vectors.sparkSession.sparkContext.broadcast([
+        (_units(x["embedding"]), np.array(x["label"].to_pylist()), x["vec_id"].to_numpy()) for x in _of_one_length(asked)
+    ])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, labels, ids = sent.value
-        total = np.zeros(len(ids), dtype=np.int64)
+        chosen = {units.shape[1]: (units, labels, ids, np.zeros(len(ids), dtype=np.int64)) for units, labels, ids in sent.value}
         for batch in batches:
-            for at in range(0, len(batch), _MEET):
-                part = batch.slice(at, _MEET)
-                links = (units @ _units(part["embedding"]).T >= least) & (labels[:, None] == np.array(part["label"].to_pylist()))
-                links &= ids[:, None] != part["vec_id"].to_numpy()
-                total += links @ part["copies"].to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], names=["vec_id", "links"])
+            for part in (x for at in range(0, len(batch), _MEET) for x in _of_one_length(batch.slice(at, _MEET))):
+                others = _units(part["embedding"])
+                if others.shape[1] in chosen:
+                    units, labels, ids, total = chosen[others.shape[1]]
+                    links = (units @ others.T >= least) & (labels[:, None] == np.array(part["label"].to_pylist()))
+                    links &= ids[:, None] != part["vec_id"].to_numpy()
+                    total += links @ part["copies"].to_numpy()
+        for _, _, ids, total in chosen.values():
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], names=["vec_id", "links"])
 
     everything = vectors.select("vec_id", "label", "embedding", "copies").mapInArrow(count, "vec_id long, links long")
     true = {r["vec_id"]: r["links"] for r in everything.groupBy("vec_id").agg(F.sum("links").alias("links")).collect()}
@@ -220,17 +235,16 @@ def audited_recall(vectors: DataFrame, counts: DataFrame, least: float, audit: i
 def near_vectors(rows: DataFrame, least: float, recall: float = 0.99, audit: int = 2048, searches: int = 8) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of (vec_id, embedding, label).
 
-    Vectors of the same label link when the cosine of their angle is at least `least`, in double
-    precision.  Vectors that are null, zero, of another length than the longest or hold null or
-    non-finite components link with nothing, nor do vectors without a label.  Equal vectors are
+    Vectors of the same label and length link when the cosine of their angle is at least `least`,
+    in double precision.  Vectors that are null, zero or hold null or non-finite components link
+    with nothing, nor do vectors without a label.  Equal vectors are
     compared once.  Raises RuntimeError if the audited recall stays below `recall` after `searches`.
     """
     whole = F.col("embedding").isNotNull() & F.col("label").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     ) & F.exists("embedding", lambda x: x != 0)
     table = rows.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<float>"))
-    width = table.agg(F.max(F.size("embedding"))).first()[0]
-    usable = table.where(F.coalesce(whole, F.lit(False)) & (F.size("embedding") == F.lit(width)))
+    usable = table.where(F.coalesce(whole, F.lit(False))).withColumn("label", F.concat_ws(" ", F.size("embedding"), "label"))
     named = stored(usable.withColumn("_same", F.struct(F.xxhash64("label", "embedding"), F.hash("embedding"))), "vectors")
     vectors = stored(
         named.groupBy("_same").agg(F.min_by(F.struct("vec_id", "label", "embedding"), "vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))

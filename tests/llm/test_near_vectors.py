@@ -57,3 +57,9 @@ def test_a_search_that_misses_links_fails(spark):
     rows = [(k, [1.0, k / 1000], 1, 0) for k in range(50)]
     with pytest.raises(RuntimeError, match="searches found"):
         near_vectors(spark.createDataFrame(rows, SCHEMA), 0.93, recall=1.01, searches=1)
+
+
+def test_a_longer_vector_leaves_the_links_of_others(spark):
+    rows = [(k, [1.0, k / 1000, 0.5], 1, 0) for k in range(20)] + [(30, [1.0] * 4, 1, 0), (31, [1.0, 1.0, 1.0, 1.1], 1, 0), (32, [1.0] * 5, 1, 0)]
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(spark.createDataFrame(rows, SCHEMA), 0.93).collect()}
+    assert found == {k: (19, 0) for k in range(20)} | {30: (1, 30), 31: (1, 30), 32: (0, 32)}
