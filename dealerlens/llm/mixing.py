@@ -4,6 +4,10 @@ Blocks of equal word counts are awarded to sources one by one by the highest quo
 target / (2 * blocks so far + 1) (the Sainte-Lague rule), which gives every shard of the mix
 whole quotas.  A seeded hash then picks the blocks; a source that owes more blocks than it
 has repeats all of them first.
+
+Sources too small for such blocks are apportioned among themselves, tier by tier.  Each tier
+halves the block of the one before it and awards by the same quotients, down to a fixed lowest
+one, so that no tier has to be ranked as a whole.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from pyspark.sql import functions as F
 
 from dealerlens.llm.frames import stored, with_start
 
+#: A source's target is at least this many blocks, or its blocks are single words.
+LEAST_BLOCKS = 128
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -76,19 +82,28 @@ def mix_documents(
     targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "mix-targets")
     total = targets.agg(F.sum("target")).first()[0] or 0
     block = max(1, math.ceil(total / (shards * shard_blocks)))
-    quotas = block_quotas(targets, round(total / block / shards)).select(F.col("source").alias("_source"), (F.col("quota") * shards).alias("quota"))
+    large = targets.where(F.col("target") >= LEAST_BLOCKS * block)
+    shared = large.agg(F.sum("target")).first()[0] or 0
+    quotas = block_quotas(large, round(shared / block / shards)).select(F.col("source").alias("_source"), (F.col("quota") * shards).alias("quota"))
+    tier = F.when(F.col("target") > 0, F.greatest(F.lit(0), F.ceil(F.log2(F.lit(float(LEAST_BLOCKS * block)) / F.col("target"))))).otherwise(0)
+    # The lowest quotient that wins a block of a tier is half the block, which rounds target / block.
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    rest = F.round((F.col("target") - whole * F.col("source_size")) / F.col("block"))
     lines = (
         targets.join(quotas, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .withColumn("block", F.lit(block).cast("long"))
+        .withColumn("small", F.col("target") < LEAST_BLOCKS * block)
+        .withColumn("block", F.when(F.col("small"), F.greatest(F.lit(1), F.floor(F.lit(block) / F.pow(F.lit(2.0), tier)))).otherwise(block).cast("long"))
         .withColumn("n_blocks", F.ceil(F.col("source_size") / F.col("block")))
-        .withColumn("quota", F.least(F.coalesce("quota", F.lit(0)), F.col("n_blocks") * F.lit(int(most))))
-        .select("source", "source_size", "target", "block", "n_blocks", "quota")
+        .withColumn("quota", F.when(F.col("small"), whole * F.col("n_blocks") + rest).otherwise(F.coalesce("quota", F.lit(0))).cast("long"))
+        .withColumn("quota", F.least("quota", F.col("n_blocks") * F.lit(int(most))))
+        .select("source", "source_size", "target", "block", "n_blocks", "quota", "small")
     )
     # One entry for each block of a source: whether a part-pass takes it, by seeded rank.
     numbered = lines.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks"))).alias("_block"))
-    rank = F.row_number().over(
-        Window.partitionBy("source").orderBy(F.col("_block") == F.col("n_blocks"), F.xxhash64(F.lit(seed), "source", "_block"), "_block")
-    )
+    # Blocks of small sources may be shorter than documents; picked in a row, they take documents whole.
+    turned = F.pmod(F.col("_block") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.greatest("n_blocks", F.lit(1))), F.greatest("n_blocks", F.lit(1)))
+    picking = F.when(F.col("small"), turned).otherwise(F.xxhash64(F.lit(seed), "source", "_block"))
+    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.col("_block") == F.col("n_blocks"), picking, "_block"))
     extra = F.when(F.col("n_blocks") > 0, F.col("quota") % F.col("n_blocks")).otherwise(0)
     picked = numbered.withColumn("_picked", (rank <= extra).cast("int"))
     before = F.coalesce(F.sum("_picked").over(Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
