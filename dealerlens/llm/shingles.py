@@ -78,14 +78,14 @@ def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at = to
 
 
-def word_features(texts: pa.Array, beginnings: tuple[int, ...], buckets: int) -> Iterator[np.ndarray]:
-    """Each text's distinct words and word beginnings as sorted numbers below `buckets`."""
+def word_features(texts: pa.Array, beginnings: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """Each text's words, a column each: the word's hash and those of its beginnings."""
     hasher = WordHasher()
     for data, bounds in _slices(texts):
         words, begins, *parts = hasher.words(data, bounds, beginnings)
-        found = np.stack([words, *[part + np.uint64(k + 1) for k, part in enumerate(parts)]]) % np.uint64(buckets)
+        found = np.stack([words, *[part + np.uint64(k + 1) for k, part in enumerate(parts)]])
         for a, b in zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True):
-            yield np.unique(found[:, a:b]).astype(np.int32)
+            yield found[:, a:b]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -54,6 +54,15 @@ def test_toxicity_on_documents_without_labels(spark, tables, no_docs):
     assert score_toxicity(docs, fit_toxicity(docs, labels.where("false"))).count() == 1503
 
 
+def test_length_makes_no_text_toxic(spark, tables):
+    docs, labels = spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet")
+    clean = " ".join(prose(5000 + k, 200) for k in range(200))
+    numbers = " ".join(str(k * 7919) for k in range(40000))
+    rows = [(1, clean), (2, numbers), (3, f"{clean} idiotka scumlor {clean}")]
+    scored = score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), fit_toxicity(docs, labels)).collect()
+    assert {r["doc_id"] for r in scored if r["toxic_chance"] >= 0.2} == {3}
+
+
 def test_stages_take_effect(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     columns = docs.columns
