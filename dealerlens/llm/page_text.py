@@ -35,6 +35,10 @@ _ASIDE_WORDS = {
     "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those for readers' comments, which may be longer than the article.
+_COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
+#: Names that tell what the page has or lacks, such as has-sidebar, and not what the element is.
+_LAYOUT = re.compile(r"(?:has|no|with|without)[-_]")
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr",
@@ -58,18 +62,51 @@ class Block(NamedTuple):
     content: int  # 2 in an article, 1 in the main element, 0 elsewhere
 
 
-def _is_aside(tag: str, attributes: str, inside: int) -> bool:
-    if tag in _ASIDE:
-        return not (tag == "header" and inside)  # an article's own header holds its title
-    if tag in _CONTENT and not inside or tag in ("html", "body") or not attributes:
+class _Doubt(NamedTuple):
+    """An element that seems to stand beside the article, unless it holds most of the page's text."""
+
+    around: int  # the next such element around it, or 0
+    plain: bool  # its names say nothing else, or it holds readers' comments: aside if an article stands elsewhere
+
+
+def _surely_aside(tag: str, inside: int) -> bool:
+    return tag in _ASIDE and tag != "form" and not (tag == "header" and inside)  # an article's own header holds its title
+
+
+def _maybe_aside(tag: str, attributes: str, inside: int) -> bool | None:
+    """None if nothing says that the element is aside, else whether its names say it plainly."""
+    if tag == "form":
         return False
-    return any(word in _ASIDE_WORDS for names in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", names.lower()))
+    if tag == "header" or tag in _CONTENT and not inside or tag in ("html", "body") or not attributes:
+        return None
+    names = [name for found in _NAMES.findall(attributes) for name in found.strip("\"'").lower().split()]
+    words = {word for name in names if not _LAYOUT.match(name) for word in re.split(r"[^a-z]+", name) if word}
+    telling = words & _ASIDE_WORDS
+    return (telling == words or telling <= _COMMENT_WORDS) if telling else None
+
+
+def _settled(found: list[tuple[Block, int]], doubts: list[_Doubt]) -> list[Block]:
+    """The blocks, with those in doubtful elements aside unless the element holds most of the text."""
+    held, content = [0] * len(doubts), [0] * len(doubts)
+    for block, doubt in found:
+        if not block.aside:
+            held[doubt] += len(block.text)
+            content[doubt] += len(block.text) if block.content else 0
+    for k in range(len(doubts) - 1, 0, -1):  # elements follow those around them
+        held[doubts[k].around] += held[k]
+        content[doubts[k].around] += content[k]
+    aside = [False] * len(doubts)
+    for k in range(1, len(doubts)):
+        beside_article = doubts[k].plain and content[0] > content[k]
+        aside[k] = aside[doubts[k].around] or 2 * held[k] <= held[0] or beside_article
+    return [block._replace(aside=block.aside or aside[doubt]) for block, doubt in found]
 
 
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in order, with character references decoded and white space joined."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
+    found: list[tuple[Block, int]] = []
+    doubts = [_Doubt(0, False)]  # the first is the page
+    stack: list[tuple[str, str, bool, int, int]] = [("", "", False, 0, 0)]
     words: list[str] = []
     at = 0
 
@@ -77,8 +114,8 @@ def blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
-            _, place, aside, content = stack[-1]
-            found.append(Block(place, text, aside, content))
+            _, place, aside, content, doubt = stack[-1]
+            found.append((Block(place, text, aside, content), doubt))
 
     for m in _MARKUP.finditer(html):
         words.append(html[at : m.start()])
@@ -90,9 +127,9 @@ def blocks(html: str) -> list[Block]:
             words.append(" ")
         if tag in _VOID and tag != "hr":
             continue
-        _, place, aside, content = stack[-1]
+        _, place, aside, content, doubt = stack[-1]
         if tag in _INLINE:
-            if m[2] or not _is_aside(tag, m[4], content):
+            if m[2] or _maybe_aside(tag, m[4], content) is None:
                 if not (m[2] and any(x[0] == tag for x in stack)):
                     continue
         close()
@@ -105,12 +142,15 @@ def blocks(html: str) -> list[Block]:
             continue
         if stack[-1][0] == "p" or tag in ("li", "tr", "dt", "dd") and stack[-1][0] == tag:
             stack.pop()
-            _, place, aside, content = stack[-1]
+            _, place, aside, content, doubt = stack[-1]
         inside = max(content, 2 if tag == "article" else 1 if tag == "main" else 0)
-        stack.append((tag, f"{place}/{tag}", aside or _is_aside(tag, m[4], content), inside))
+        if (plain := _maybe_aside(tag, m[4], content)) is not None:
+            doubts.append(_Doubt(doubt, plain))
+            doubt = len(doubts) - 1
+        stack.append((tag, f"{place}/{tag}", aside or _surely_aside(tag, content), inside, doubt))
     words.append(html[at:])
     close()
-    return found
+    return _settled(found, doubts)
 
 
 def _token(place: str, text: str = "") -> int:
@@ -118,10 +158,17 @@ def _token(place: str, text: str = "") -> int:
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, two line feeds apart; empty if there are none."""
-    kept = [b for b in blocks(html or "") if not b.aside]
-    level = max((b.content for b in kept), default=0)
-    return "\n\n".join(b.text for b in kept if b.content >= level and not (template and _token(b.place, b.text) in template))
+    """The article's blocks, two line feeds apart; empty if there are none.
+
+    Text outside the article or main element is left out if that element holds most of what is left.
+    """
+    kept = [b for b in blocks(html or "") if not b.aside and not (template and _token(b.place, b.text) in template)]
+    for level in (2, 1):
+        inside = [b for b in kept if b.content >= level]
+        if inside and 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in kept):
+            kept = inside
+            break
+    return "\n\n".join(b.text for b in kept)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

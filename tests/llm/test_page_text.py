@@ -25,6 +25,16 @@ def test_odd_pages():
     assert len(main_text("<article>" + "<p>word</p>" * 20000)) == 20000 * 6 - 2
 
 
+def test_wrappers_and_teasers_take_no_article():
+    story = "<p>A story of some length.</p>"
+    assert main_text(f'<div class="content has-sidebar"><article>{story}</article><div class="sidebar">Side</div></div>') == "A story of some length."
+    assert main_text(f'<div id="page" class="widget no-comments">{story}</div><div class="ad">Buy</div>') == "A story of some length."
+    assert main_text(f"<form><div>{story}</div></form><nav>{'Menu ' * 50}</nav>") == "A story of some length."
+    assert main_text(f"<div>{story}</div><article>Teaser</article>") == "A story of some length.\n\nTeaser"
+    assert main_text(f'<div class="ad">{"Buy this now. " * 9}</div><article>{story}</article>') == "A story of some length."
+    assert main_text(f'<article>{story}</article><div class="comments">{"<p>Nice story!</p>" * 9}</div>') == "A story of some length."
+
+
 def test_text_on_all_pages_of_a_host_is_template(spark):
     def page(k):
         return f"<article><p>Story {k}</p><p>Shared {k % 2}</p><p>Read more on our site</p></article>"
