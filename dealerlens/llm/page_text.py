@@ -1,16 +1,15 @@
 """Main text of web pages, with each host's template deduced from its own pages.
 
-Tokens (an element's place in the page, or a piece of text at such a place) that occur equally
-often on every page of a host form an equivalence class.  The class that holds the page's root
-is the template; text in it is the host's own and not the article's.  Classes whose elements
-stand for menus, adverts, comments and the like nest in the template and take their contents
-with them.  The slots that remain are the article.
+Tokens (a piece of text at its place in the page) that occur on the same pages of a host form an
+equivalence class.  The class that holds the page's root is the template, and classes that cover
+most of the host's pages nest in it; their text is the host's own and not the article's.  Pages
+without text don't count.  Elements that stand for menus, adverts, comments and the like take
+their contents with them.  The slots that remain are the article.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dealerlens.llm.frames import stored
 
-#: A host needs this many different pages before text that all of them share counts as template.
+#: Text needs to stand on this many different pages of a host before it counts as template.
 LEAST_PAGES = 10
 #: Elements whose contents are never shown as text.
 _HIDDEN = "script|style|noscript|template|iframe|svg|textarea|title|object|canvas"
@@ -172,32 +171,29 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): tokens of text that stands on all of a host's pages as often as the page itself."""
+    """(host, template): tokens of text that stands on most of a host's different pages that have text."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, found, counts, marks = [], [], [], []
+            hosts, found, marks = [], [], []
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                held = Counter(_token(b.place, b.text) for b in blocks(html or "") if not b.aside)
-                held[0] = 1  # the page's root
+                held = {_token(b.place, b.text) for b in blocks(html or "") if not b.aside}
+                if held:
+                    held.add(0)  # the page's root
                 hosts += [host] * len(held)
                 found += held
-                counts += held.values()
                 marks += [crc32((html or "").encode("utf-8", "surrogatepass"))] * len(held)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(found, pa.uint64()).cast(pa.int64(), safe=False), pa.array(counts, pa.int64()), pa.array(marks, pa.int64())],
-                names=["host", "token", "count", "page"],
+                [pa.array(hosts, pa.string()), pa.array(found, pa.uint64()).cast(pa.int64(), safe=False), pa.array(marks, pa.int64())],
+                names=["host", "token", "page"],
             )
 
-    held = pages.select("host", "html").mapInArrow(tokens, "host string, token long, count long, page long")
-    vectors = held.groupBy("host", "token").agg(
-        F.sum(F.col("page") * F.col("count")).alias("vector"), F.count(F.lit(1)).alias("pages"),
-        F.approx_count_distinct("page").alias("different"),
-    )
-    classes = vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages").agg(
-        F.collect_list("token").alias("template"), F.max("different").alias("different")  # text on every page: a page's length at most
-    )
-    return classes.where(F.array_contains("template", F.lit(0).cast("long")) & (F.size("template") > 1) & (F.col("different") >= LEAST_PAGES)).select("host", "template")
+    held = pages.select("host", "html").mapInArrow(tokens, "host string, token long, page long")
+    covers = held.groupBy("host", "token").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    covers = stored(covers, "page-tokens")
+    roots = covers.where("token = 0").select(F.col("host").alias("_host"), F.col("pages").alias("_all"))
+    shared = covers.where("token != 0").join(roots, F.col("host") == F.col("_host")).where(2 * F.col("pages") > F.col("_all"))
+    return shared.groupBy("host").agg(F.collect_list("token").alias("template"))  # at most twice a page's texts
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -47,3 +47,13 @@ def test_text_on_all_pages_of_a_host_is_template(spark):
     assert found[3]["text"] == "Story 3\n\nShared 1" and found[3]["n_chars"] == 17
     assert found[105]["text"] == "Story 1\n\nShared 1\n\nRead more on our site"
     assert found[200]["text"].endswith("our site") and found[202]["text"].endswith("our site") and found[201]["text"] == ""
+
+
+def test_pages_without_the_template_leave_it_to_the_others(spark):
+    def page(k):
+        return f"<div><p>Story {k}</p><p>All rights reserved</p>{'<p>Members only</p>' if k % 4 else ''}</div>"
+
+    rows = [(k, f"https://a.example/{k}", page(k)) for k in range(40)]
+    rows += [(50, "https://a.example/null", None), (51, "https://a.example/empty", ""), (52, "https://a.example/gone", "<p>Not found</p>")]
+    found = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Story {k}" for k in range(40)} | {50: "", 51: "", 52: "Not found"}
