@@ -11,21 +11,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerlens.llm.byte_pairs import decode_documents, encode_documents
 from dealerlens.llm.fingerprints import fingerprint_edits
 from dealerlens.llm.mixing import mix_documents
 from dealerlens.llm.near_vectors import near_vectors
 from dealerlens.llm.packing import Limits, pack_documents
 from dealerlens.llm.page_text import extract_pages
+from dealerlens.llm.phrases import collocations
 from dealerlens.llm.secrets import secret_report
 from dealerlens.llm.sharding import shard_documents
 from dealerlens.llm.similar_sets import shingle_groups
 from dealerlens.llm.token_store import read_tokens, write_tokens
 from dealerlens.llm.toxicity import REJECTED, fit_toxicity, score_toxicity
+from dealerlens.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
 from dealerlens.session import fresh_path
 
 SHARDS = 8
 #: Relative weights of the sources, in order, repeating.
 SOURCE_WEIGHTS = (3, 1, 2)
+#: Whitened components kept of each embedding.
+COMPONENTS = 8
 
 
 def tokenizer_path() -> str:
@@ -106,3 +111,39 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of all pages."""
     return extract_pages(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first whitened components of all embeddings, fitted on all of them, a row for each.
+
+    Embeddings are taken in steps of 1/1024, as whole numbers from 100,000.  `deviation` is null
+    where it is too large for a long.
+    """
+    rows = usable_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = rows.select("vec_id", steps.alias("vector"))
+    fitted = fit_whitening(vectors)
+    sums = F.array(*[F.lit(total) for total in fitted.sums]).cast("array<long>")
+    from_mean = F.zip_with("vector", sums, lambda x, total: (x * F.lit(fitted.rows) - total).cast("decimal(19,0)"))
+    squares = F.aggregate(from_mean, F.lit(0).cast("decimal(38,0)"), lambda all_, x: (all_ + x * x).cast("decimal(38,0)"))
+    explained = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances[:COMPONENTS]]).cast("array<double>")
+    return (
+        whiten(vectors, fitted, COMPONENTS)
+        .select("vec_id", squares.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"), "deviation", "whitened",
+            F.get(explained, F.col("place")).alias("explained"), F.lit(identity_error(vectors, fitted, COMPONENTS)).alias("identity_error"),
+        )
+    )
+
+
+def round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """All documents encoded by byte pairs and decoded again: counts and checksums of ids and bytes."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = decode_documents(encode_documents(documents(spark, root), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words attract each other most, from all documents."""
+    return collocations(documents(spark, root), least=100, most=2000)
