@@ -3,8 +3,9 @@
 ``total_days_visit_last3mon`` sums ``total_visits`` over a dealer's records dated after T3;
 ``avg_TimeSpent_60_90`` sums ``total_time_spend`` over records strictly between T3 and T2.
 Both are sums despite their names, and ``-1`` (time not tracked) is added as it is.  The
-totals sit on the qualifying records only; other records get 0.  Only records dated after
-T3 can qualify, so only they are joined to the per-dealer totals.
+totals sit on the qualifying records only; other records get 0.  Realm and totals of each
+dealer stand in one table, to which the records are joined once.  Only records dated after T3
+can qualify, so where the realm isn't asked for only they are joined.
 """
 
 from __future__ import annotations
@@ -17,20 +18,18 @@ from pyspark.sql import functions as F
 from dealerlens import config
 from dealerlens.features.dimension import DealerRealms
 from dealerlens.functions import dates
-from dealerlens.operators.joins import bounded_join, split_rows
+from dealerlens.operators.joins import join_per_key, split_rows
 
 ACTIVITY_COLUMNS = ["id", "dealer_id", "total_time_spend", "total_visits", "date", "realm_id"]
 
 
 def _tests(as_of: dt.date | Column) -> dict[str, tuple[Column, str]]:
-    tracked = F.col("dealer_id").isNotNull() & (F.col("realm_id") == config.ACTIVITY_REALM)
-    recent = tracked & dates.after(F.col("date"), dates.long_cutoff(as_of))
-    band = tracked & dates.strictly_between(
-        F.col("date"), dates.long_cutoff(as_of), dates.short_cutoff(as_of)
-    )
+    """Which records each total adds up, whatever the dealer's realm, and the column it adds."""
+    known = F.col("dealer_id").isNotNull()
+    band = dates.strictly_between(F.col("date"), dates.long_cutoff(as_of), dates.short_cutoff(as_of))
     return {
-        config.VISITS_PARAMETER: (recent, "total_visits"),
-        config.TIME_PARAMETER: (band, "total_time_spend"),
+        config.VISITS_PARAMETER: (known & dates.after(F.col("date"), dates.long_cutoff(as_of)), "total_visits"),
+        config.TIME_PARAMETER: (known & band, "total_time_spend"),
     }
 
 
@@ -40,31 +39,26 @@ def conditional_total(test: Column, value: str) -> Column:
 
 
 def _scored(activity: DataFrame, realms: DealerRealms, as_of: dt.date, with_realm: bool) -> DataFrame:
-    spark = activity.sparkSession
     source = activity.select(*ACTIVITY_COLUMNS[:-1])
-    recent_test = F.col("dealer_id").isNotNull() & dates.after(F.col("date"), dates.long_cutoff(as_of))
-    recent, older = split_rows(source, recent_test)
-    rows = realms.attach(spark, recent)
     tests = _tests(as_of)
-    totals = (
-        rows.where(tests[config.VISITS_PARAMETER][0])
-        .groupBy("dealer_id")
-        .agg(*[conditional_total(t, v).alias(f"_{n}") for n, (t, v) in tests.items()])
-    )
-    joined = bounded_join(spark, rows, totals, "dealer_id", "left", realms.max_rows)
+    recent, older = split_rows(source, tests[config.VISITS_PARAMETER][0])
+    totals = recent.groupBy("dealer_id").agg(*[conditional_total(t, v).alias(f"_{n}") for n, (t, v) in tests.items()])
+    dealers = realms.df.join(totals, "dealer_id", "left")
+    joined = join_per_key(source if with_realm else recent, dealers, "dealer_id", realms.max_rows)
+    tracked = F.col("realm_id") == config.ACTIVITY_REALM
     scored = joined.select(
         *ACTIVITY_COLUMNS,
         *[
-            F.when(test, F.coalesce(F.col(f"_{name}"), F.lit(0))).otherwise(F.lit(0))
+            F.when(tracked & test, F.coalesce(F.col(f"_{name}"), F.lit(0))).otherwise(F.lit(0))
             .cast("bigint").alias(name)
             for name, (test, _) in tests.items()
         ],
     )
     if with_realm:
-        older = realms.attach(spark, older)
-    else:
-        older = older.withColumn("realm_id", F.lit(None).cast("int"))
-    rest = older.select(*ACTIVITY_COLUMNS, *[F.lit(0).cast("bigint").alias(name) for name in tests])
+        return scored
+    rest = older.withColumn("realm_id", F.lit(None).cast("int")).select(
+        *ACTIVITY_COLUMNS, *[F.lit(0).cast("bigint").alias(name) for name in tests]
+    )
     return scored.unionByName(rest)
 
 

@@ -6,9 +6,9 @@ mean divides the photo sum (NULLs skipped) by the number of qualifying ads (NULL
 counts included).  Only qualifying ads carry the value; every other ad gets 0.
 
 The per-dealer means are a grouped aggregate, so map-side partial aggregation keeps a
-dealer with a large share of the ads from landing in one task; the result has at most one
-row per known dealer and is joined back under a size check.  Only ads created after T3
-can qualify, so only they are joined; older ads take 0 directly.
+dealer with a large share of the ads from landing in one task.  Realm and means of each known
+dealer stand in one table, to which the ads are joined once.  Only ads created after T3
+can qualify, so where the realm isn't asked for only they are joined; older ads take 0 directly.
 """
 
 from __future__ import annotations
@@ -22,58 +22,48 @@ from dealerlens import config
 from dealerlens.features.dimension import DealerRealms
 from dealerlens.functions import dates
 from dealerlens.functions.labels import realm_label
-from dealerlens.operators.joins import bounded_join, split_rows
+from dealerlens.operators.joins import join_per_key, split_rows
 
 AD_COLUMNS = ["dealer_id", "ad_id", "realm_id", "photo_count", "create_date"]
 
 
-def _qualifies(realm_id: int, five_photos: bool, as_of: dt.date | Column) -> Column:
-    """Whether an ad counts for a realm's feature; NULL (not counting) when unknown."""
-    cond = (
-        F.col("dealer_id").isNotNull()
-        & (F.col("realm_id") == realm_id)
-        & dates.after(F.col("create_date"), dates.long_cutoff(as_of))
-    )
-    if five_photos:
-        cond = cond & (F.col("photo_count") > config.MIN_PHOTOS_EXCLUSIVE)
-    return cond
+def _counts(five_photos: bool) -> Column:
+    """Whether a recent ad counts for a feature, whatever its dealer's realm; NULL photos are not more than five."""
+    return F.coalesce(F.col("photo_count") > config.MIN_PHOTOS_EXCLUSIVE, F.lit(False)) if five_photos else F.lit(True)
 
 
-def photo_mean(qualifies: Column, photos: Column) -> Column:
-    """Aggregate: photo sum over qualifying rows (0 if all NULL) over qualifying rows."""
-    total = F.coalesce(F.sum(F.when(qualifies, photos)), F.lit(0)).cast("double")
-    return F.try_divide(total, F.count_if(qualifies).cast("double"))
+def photo_mean(counts: Column, photos: Column) -> Column:
+    """Aggregate: photo sum over the counting rows (0 if all NULL) over those rows."""
+    total = F.coalesce(F.sum(F.when(counts, photos)), F.lit(0)).cast("double")
+    return F.try_divide(total, F.count_if(counts).cast("double"))
 
 
 def _scored(ads: DataFrame, realms: DealerRealms, as_of: dt.date, with_realm: bool) -> DataFrame:
-    spark = ads.sparkSession
     source = ads.select("ad_id", "dealer_id", "photo_count", "create_date")
-    # Every test needs a known dealer and a date after T3; that test alone is a plain
+    # Every feature needs a known dealer and a date after T3; that test alone is a plain
     # predicate, so it reaches the Parquet scan.
     recent_test = F.col("dealer_id").isNotNull() & dates.after(
         F.col("create_date"), dates.long_cutoff(as_of)
     )
     recent, older = split_rows(source, recent_test)
-    rows = realms.attach(spark, recent)
-    tests = {name: _qualifies(realm, five, as_of) for name, realm, five in config.AD_FEATURES}
-    any_test = F.lit(False)
-    for test in tests.values():
-        any_test = any_test | test
-    means = (
-        rows.where(any_test)
-        .groupBy("dealer_id")
-        .agg(*[photo_mean(test, F.col("photo_count")).alias(f"_{n}") for n, test in tests.items()])
+    means = recent.groupBy("dealer_id").agg(
+        *[photo_mean(_counts(five), F.col("photo_count")).alias(f"_{name}") for name, _, five in config.AD_FEATURES]
     )
-    joined = bounded_join(spark, rows, means, "dealer_id", "left", realms.max_rows)
+    dealers = realms.df.join(means, "dealer_id", "left")
+    joined = join_per_key(source if with_realm else recent, dealers, "dealer_id", realms.max_rows)
     scored = joined.select(
         *AD_COLUMNS,
-        *[F.when(test, F.col(f"_{name}")).otherwise(F.lit(0.0)).alias(name) for name, test in tests.items()],
+        *[
+            F.when(recent_test & (F.col("realm_id") == realm) & _counts(five), F.col(f"_{name}"))
+            .otherwise(F.lit(0.0)).alias(name)
+            for name, realm, five in config.AD_FEATURES
+        ],
     )
     if with_realm:
-        older = realms.attach(spark, older)
-    else:
-        older = older.withColumn("realm_id", F.lit(None).cast("int"))
-    rest = older.select(*AD_COLUMNS, *[F.lit(0.0).alias(name) for name in tests])
+        return scored
+    rest = older.withColumn("realm_id", F.lit(None).cast("int")).select(
+        *AD_COLUMNS, *[F.lit(0.0).alias(name) for name, _, _ in config.AD_FEATURES]
+    )
     return scored.unionByName(rest)
 
 

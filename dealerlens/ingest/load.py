@@ -5,11 +5,12 @@ declared column types, drop rows with any missing field, stamp ``created_at`` an
 ``last_updated_at`` with the load time, and append it to the table named by the member.
 Each member's outcome - rows read, rows kept, loaded or failed - goes to the load audit
 with the run's start and end times.  A member that fails (its columns differ from the
-target's, it cannot be read, or the write is rejected) is recorded and the load goes on
-with the rest; a failed member writes nothing.
+target's, it cannot be read, or it holds a value that its column can't) is recorded and the
+load goes on with the rest.  All good rows and the audit become visible together, at the end
+of the load.
 
-All members of one table are written by one Spark job, and the tables' jobs are submitted
-from a small thread pool so that Spark runs them side by side.  Row counts come from
+All members of one table are written by one Spark job, side by side, and the tables' jobs are submitted
+from a small thread pool so that Spark runs them at the same time.  Row counts come from
 Spark observations on those jobs, so counting costs no extra pass over the data.
 """
 
@@ -21,12 +22,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealerlens import config
 from dealerlens.ingest import store as store_mod
 from dealerlens.session import fresh_path
 from dealerlens.sources import archives as archives_mod
-from dealerlens.sources.csv_members import read_csv_inferred, read_csv_text, typed_columns
+from dealerlens.sources.csv_members import problem, read_csv_inferred, read_csv_text, typed_columns
 
 REPORT_COLUMNS = ["table_name", "rows_read", "rows_kept", "status", "run_ts"]
 
@@ -38,18 +40,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def _member_frame(spark: SparkSession, staged_dir: str, table: str, store: str):
-    """The typed rows of one staged member, or the reason it cannot be loaded."""
-    text = read_csv_text(spark, [staged_dir])
-    target = store_mod.stored_schema(spark, store, table)
-    if target is None:
-        return read_csv_inferred(spark, [staged_dir]), None, text
-    if sorted(text.columns) != sorted(target.names):
-        reason = f"columns {text.columns} differ from the target's {target.names}"
-        return None, reason, text
-    return text.select(*typed_columns(text, target)), None, text
-
-
 def load_archives(
     spark: SparkSession,
     archive_paths: DataFrame | Sequence[str],
@@ -111,64 +101,69 @@ def load_archives(
     ended = _now()
     for rec in records:
         rec["ended_at"] = ended
-    store_mod.write_audit(spark, store, records)
+    store_mod.record_load(spark, store, records)
     return _report(spark, store, run_ts, {r[store_mod.ARCHIVE_COLUMN] for r in records})
 
 
 def _load_table(spark, store: str, table: str, recs: list[dict], run_ts: dt.datetime) -> None:
+    """Write a table's members side by side in one job; what each record says then decides what counts."""
     folders = {id(rec): rec.pop("_dir") for rec in recs}
-    if not _write_members(spark, store, table, recs, folders, run_ts) and len(recs) > 1:
-        for rec in recs:  # one member's values were rejected: the others still load
-            rec["error"] = None
-            _write_members(spark, store, table, [rec], folders, run_ts)
-
-
-def _write_members(spark, store: str, table: str, recs: list[dict], folders: dict[int, str], run_ts: dt.datetime) -> bool:
-    """Write some members of a table in one job; False if the write was rejected as a whole."""
-    parts: list[DataFrame] = []
-    observed: list[tuple[dict, Observation, Observation]] = []
+    texts = []
     for rec in recs:
         try:
-            rows, reason, text = _member_frame(spark, folders[id(rec)], table, store)
+            texts.append((rec, read_csv_text(spark, [folders[id(rec)]])))
         except Exception as err:  # an unreadable member fails alone
             rec["error"] = f"{type(err).__name__}: {err}"
-            continue
-        if reason is not None:
-            rec["error"] = reason
+    target = store_mod.stored_schema(spark, store, table)
+    if target is None and texts:  # a new table has the columns of its first member, typed to hold all members
+        alike = [folders[id(rec)] for rec, text in texts if sorted(text.columns) == sorted(texts[0][1].columns)]
+        target = read_csv_inferred(spark, alike).schema
+    fitting = []
+    for rec, text in texts:
+        if sorted(text.columns) == sorted(target.names):
+            fitting.append((rec, text))
+        else:
+            rec["error"] = f"columns {text.columns} differ from the target's {target.names}"
             rec["rows_read"] = text.count()
-            continue
-        read_obs, kept_obs = Observation(), Observation()
-        complete = (
-            rows.observe(read_obs, F.count(F.lit(1)).alias("n"))
-            .dropna(how="any")
-            .observe(kept_obs, F.count(F.lit(1)).alias("n"))
-        )
-        stamp = F.lit(run_ts).cast("timestamp")
-        parts.append(
-            complete.select(
-                stamp.alias(config.AUDIT_COLUMNS[0]), stamp.alias(config.AUDIT_COLUMNS[1]), "*",
-                F.lit(rec[store_mod.ARCHIVE_COLUMN]).alias(store_mod.ARCHIVE_COLUMN),
+    if fitting and not _write(store, table, target, fitting, run_ts) and len(fitting) > 1:
+        for member in fitting:  # the job itself failed: find out whose fault it was
+            _write(store, table, target, [member], run_ts)
+
+
+def _write(store: str, table: str, target: StructType, members: list[tuple[dict, DataFrame]], run_ts: dt.datetime) -> bool:
+    """Write some members to a new folder; False if the job failed.
+
+    Values that a column can't hold fail their member only: its part of the folder stays unread.
+    """
+    stamp = F.lit(run_ts).cast("timestamp")
+    out: DataFrame | None = None
+    observed = []
+    for number, (_, text) in enumerate(members):
+        read, kept = Observation(), Observation()
+        typed = text.select(*typed_columns(target), problem(target).alias("_problem"))
+        rows = (
+            typed.observe(read, F.count(F.lit(1)).alias("n"), F.min("_problem").alias("problem"))
+            .dropna(how="any", subset=target.names)
+            .observe(kept, F.count(F.lit(1)).alias("n"))
+            .select(
+                *[stamp.alias(c) for c in config.AUDIT_COLUMNS], *[F.col(f"`{c}`") for c in target.names],
+                F.lit(number).alias(store_mod.MEMBER_COLUMN),
             )
         )
-        observed.append((rec, read_obs, kept_obs))
-    if not parts:
-        return True
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        out = rows if out is None else out.unionByName(rows)
+        observed.append((read, kept))
+    folder = store_mod.new_folder(store, table)
     try:
-        store_mod.append(out, store, table)
+        store_mod.write_members(out, folder)
     except Exception as err:  # the target rejected the write: record it, go on
-        for rec, _, _ in observed:
+        for rec, _ in members:
             rec["error"] = f"{type(err).__name__}: {err}"
         return False
-    for rec, read_obs, kept_obs in observed:
-        rec["rows_read"] = read_obs.get["n"]
-        rec["rows_kept"] = kept_obs.get["n"]
-        rec["status"] = "loaded"
-    for archive in {r[store_mod.ARCHIVE_COLUMN] for r, _, _ in observed}:
-        if not any(r["rows_kept"] for r, _, _ in observed if r[store_mod.ARCHIVE_COLUMN] == archive):
-            store_mod.clear_partition(out.limit(0), store, table, run_ts, archive)
+    for number, ((rec, _), (read, kept)) in enumerate(zip(members, observed, strict=True)):
+        rec["rows_read"], rec["error"] = read.get["n"], read.get["problem"]
+        if rec["error"] is None:
+            rec["status"], rec["rows_kept"] = "loaded", kept.get["n"]
+            rec["folder"] = store_mod.member_folder(folder, number) if rec["rows_kept"] else None
     return True
 
 

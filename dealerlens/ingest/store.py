@@ -1,15 +1,16 @@
 """The stored tables an archive load appends to.
 
-A *store* is a folder with one Parquet dataset per table, ``<store>/<table>``.  Every row
-carries the audit columns ``created_at`` and ``last_updated_at`` in front of the table's
-own columns.  The data is partitioned by ``created_at``, the load time, and by the archive
-the rows came from, so each archive's load of a table lands in its own partition:
-
-* a second load of the same archive (a new load time) appends, and never touches what an
-  earlier load stored;
-* archives loaded with the same load time lie side by side;
-* a load that is re-run with the same load time - after a stop part-way - replaces only
-  the partition that run writes, so the tables end as if it had run once.
+A *store* is a folder with one folder per table.  Every row carries the audit columns
+``created_at`` and ``last_updated_at`` in front of the table's own columns.  Each write goes to
+a new folder below its table, with a part for every archive member, and the load audit says
+which of those parts count:
+
+* a load's audit is one record, so its members become visible together with their report;
+* a member that failed, or a load that was stopped, leaves parts that nothing reads;
+* a load that is re-run with the same load time takes the place of its earlier record, and a
+  load with a new load time adds to what is there.
+
+Rewrites of a table (see :mod:`dealerlens.ingest.dedupe`) are recorded in the same way.
 """
 
 from __future__ import annotations
@@ -17,18 +18,23 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import uuid
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerlens import config
+from dealerlens.commits import latest, record, recorded
 
 AUDIT_TABLE = "_load_audit"
+REWRITES_TABLE = "_rewrites"
 
-#: Partition column naming the archive that rows came from; no part of what a table returns.
+#: Column naming the archive of an audit row, however its path is written.
 ARCHIVE_COLUMN = "loaded_archive"
+#: Partition column that keeps the members of one write apart; no part of what a table returns.
+MEMBER_COLUMN = "loaded_member"
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -44,6 +50,15 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("ended_at", T.TimestampType(), True),
         T.StructField("run_date", T.DateType(), False),
         T.StructField(ARCHIVE_COLUMN, T.StringType(), True),
+        T.StructField("folder", T.StringType(), True),
+    ]
+)
+
+REWRITES_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("folder", T.StringType(), False),
+        T.StructField("replaced", T.ArrayType(T.StringType()), False),
     ]
 )
 
@@ -58,14 +73,25 @@ def audit_fields() -> list[T.StructField]:
     return [T.StructField(name, T.TimestampType(), True) for name in config.AUDIT_COLUMNS]
 
 
+def visible_folders(spark: SparkSession, store: str, table: str) -> list[str]:
+    """Where the rows that ``table`` holds now lie: a path for each member or rewrite."""
+    own = F.col("table_name") == table
+    loaded = read_audit(spark, store).where(own & F.col("folder").isNotNull()).select("folder")
+    folders = {r["folder"] for r in loaded.collect()}
+    rewrites = recorded(spark, table_location(store, REWRITES_TABLE), REWRITES_SCHEMA)
+    for r in [] if rewrites is None else rewrites.where(own).orderBy("recorded_at").collect():
+        folders = folders - set(r["replaced"]) | {r["folder"]}
+    return sorted(folders)
+
+
 def stored_schema(spark: SparkSession, store: str, table: str) -> T.StructType | None:
-    """The table's own columns (audit columns excluded), from its files or its declaration."""
-    try:
-        found = spark.read.parquet(table_location(store, table)).schema
-        fields = [f for f in found.fields if f.name not in (*config.AUDIT_COLUMNS, ARCHIVE_COLUMN)]
-        return T.StructType(fields)
-    except AnalysisException:
-        return config.TABLE_SCHEMAS.get(table)
+    """The table's own columns (audit columns excluded), from its declaration or its files."""
+    declared = config.TABLE_SCHEMAS.get(table)
+    folders = [] if declared else visible_folders(spark, store, table)
+    if not folders:
+        return declared
+    found = spark.read.parquet(folders[0]).schema
+    return T.StructType([f for f in found.fields if f.name not in config.AUDIT_COLUMNS])
 
 
 def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
@@ -77,26 +103,26 @@ def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
     if own is None:
         raise ValueError(f"table {table} is neither stored nor declared")
     full = T.StructType(audit_fields() + own.fields)
-    try:
-        df = spark.read.schema(full).parquet(table_location(store, table))
-    except AnalysisException:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store)  # fails without a store
-        df = spark.createDataFrame([], full)
-    return df.select(*full.names)
+    folders = visible_folders(spark, store, table)
+    if folders:
+        return spark.read.schema(full).parquet(*folders)
+    spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store)  # fails without a store
+    return spark.createDataFrame([], full)
 
 
-def append(rows: DataFrame, store: str, table: str) -> None:
-    """Write ``rows`` (audit columns and ``ARCHIVE_COLUMN`` included) as the table's partitions.
+def new_folder(store: str, table: str) -> str:
+    """A folder below the table that no other write uses."""
+    return f"{table_location(store, table)}/write={uuid.uuid4().hex}"
+
+
+def write_members(rows: DataFrame, folder: str) -> None:
+    """Write rows with ``MEMBER_COLUMN`` to a new folder, a part for each member.  Nothing reads them yet."""
+    rows.write.partitionBy(MEMBER_COLUMN).parquet(folder)
 
-    Only the partitions present in ``rows`` - a load time and an archive each - are written;
-    any earlier content of those is replaced, every other partition is left as it is.
-    """
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("created_at", ARCHIVE_COLUMN)
-        .parquet(table_location(store, table))
-    )
+
+def member_folder(folder: str, member: int) -> str:
+    """Where ``write_members`` puts one member's rows."""
+    return f"{folder}/{MEMBER_COLUMN}={member}"
 
 
 def archive_key(path: str) -> str:
@@ -104,46 +130,27 @@ def archive_key(path: str) -> str:
     return "a" + hashlib.sha1(re.sub(r"^file:/+", "/", path).encode()).hexdigest()[:16]
 
 
-def clear_partition(empty: DataFrame, store: str, table: str, run_ts: dt.datetime, archive: str) -> None:
-    """Replace an archive's partition of a load by no rows, if an earlier run stored some.
+def record_load(spark: SparkSession, store: str, records: Sequence[dict]) -> None:
+    """Record a load: its report, and with it the parts of the tables that count from now on.
 
-    ``empty`` has the columns of ``append`` and no rows.
+    Each archive's rows take the place of an earlier record with the same load time.
     """
-    spark = empty.sparkSession
-    run = spark.range(1).select(F.lit(run_ts).cast("string")).first()[0]  # as Spark names the folder
-    path = f"{table_location(store, table)}/created_at={run.replace(':', '%3A')}/{ARCHIVE_COLUMN}={archive}"
-    try:
-        stored = not spark.read.parquet(path).isEmpty()
-    except AnalysisException:
-        return
-    if stored:
-        empty.drop("created_at", ARCHIVE_COLUMN).write.mode("overwrite").parquet(path)
-
+    if records:
+        rows = [tuple(r.get(f) for f in AUDIT_SCHEMA.names) for r in records]
+        record(spark, table_location(store, AUDIT_TABLE), AUDIT_SCHEMA, rows)
 
-def write_audit(spark: SparkSession, store: str, records: list[dict]) -> None:
-    """Store the load report of one run, one row per member, in the store's audit table.
 
-    The audit is partitioned by run and archive; re-running an archive replaces its report.
-    """
-    if not records:
-        return
-    rows = [tuple(r.get(f) for f in AUDIT_SCHEMA.names) for r in records]
-    (
-        spark.createDataFrame(rows, AUDIT_SCHEMA)
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_ts", ARCHIVE_COLUMN)
-        .parquet(table_location(store, AUDIT_TABLE))
-    )
+def record_rewrite(spark: SparkSession, store: str, table: str, folder: str, replaced: Sequence[str]) -> None:
+    """Let ``folder`` take the place of other folders of the table; loads recorded meanwhile stay."""
+    record(spark, table_location(store, REWRITES_TABLE), REWRITES_SCHEMA, [(table, folder, list(replaced))])
 
 
 def read_audit(spark: SparkSession, store: str) -> DataFrame:
     """The store's load report, all runs."""
-    try:
-        return spark.read.schema(AUDIT_SCHEMA).parquet(table_location(store, AUDIT_TABLE))
-    except AnalysisException:
+    rows = recorded(spark, table_location(store, AUDIT_TABLE), AUDIT_SCHEMA)
+    if rows is None:
         return spark.createDataFrame([], AUDIT_SCHEMA)
+    return latest(rows, ["run_ts", ARCHIVE_COLUMN])
 
 
 def read_audit_of(spark: SparkSession, store: str, run_ts: dt.datetime) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlens import config
+from dealerlens.session import fresh_path
 
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
           "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
@@ -63,6 +64,21 @@ def bounded_join(
     return left.join(right, on, how)
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Left join of a table with one row a key, of which there are at most ``max_rows``.
+
+    A table that is too large to broadcast is written to the shared folder first.  Spark splits
+    a hot key's rows only where the join itself shuffles both sides, and it wouldn't shuffle the
+    result of an aggregation by the same key again.
+    """
+    spark = rows.sparkSession
+    if fits_broadcast(spark, max_rows, len(per_key.columns)):
+        return rows.join(F.broadcast(per_key), key, "left")
+    path = fresh_path(spark, "per-key")
+    per_key.write.parquet(path)
+    return rows.join(spark.read.schema(per_key.schema).parquet(path), key, "left")
+
+
 def split_rows(df: DataFrame, test) -> tuple[DataFrame, DataFrame]:
     """Rows where ``test`` is true, and all other rows (false or NULL).
 

@@ -202,8 +202,8 @@ def build_feature_table(
         months,
     )
     path = path or feature_table_path(spark, root)
-    feature_table.write_feature_table(rows, path)
     ends = [_previous_month_end(config.as_date(m)) for m in months]
+    feature_table.write_feature_table(rows, path, ends)
     return feature_table.read_feature_table(spark, path, ends)
 
 

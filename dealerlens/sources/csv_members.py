@@ -4,8 +4,8 @@ The text is read by Spark's CSV reader as strings first: headered, RFC 4180 quot
 doubled quotes, quoted line breaks allowed.  Fields holding a missing-value token (empty,
 ``NA``, ``N/A``, ``null``, ``NaN``, ``None`` and the other tokens pandas treats as missing)
 become NULL, and only then are the columns cast to the table's declared types.  A whole
-number may be written with decimals (``5.0``).  A value that its column can't hold fails the
-read with an error that names both, so that no complete row is dropped unnoticed.
+number may be written with decimals (``5.0``).  A value that its column can't hold is reported
+with the column's name, so that no complete row is dropped unnoticed.
 """
 
 from __future__ import annotations
@@ -49,19 +49,28 @@ def missing_to_null(col: Column, tokens: Sequence[str] = config.MISSING_TOKENS)
     return F.when(col.isin(*tokens), F.lit(None)).otherwise(col)
 
 
-def typed_columns(text: DataFrame, schema: T.StructType) -> list[Column]:
-    """The declared columns of ``schema``, parsed from the text columns of ``text``."""
-    out = []
+def _typed(field: T.StructField) -> tuple[Column, Column]:
+    """A column's text, and its value as the declared type; NULL where that can't hold it."""
+    raw = missing_to_null(F.col(f"`{field.name}`"))
+    if isinstance(field.dataType, T.StringType):
+        return raw, raw
+    value = raw.try_cast(field.dataType)
+    if isinstance(field.dataType, T.IntegralType):
+        number = raw.try_cast("decimal(38,10)")
+        value = F.coalesce(value, F.when(number == F.floor(number), number.try_cast(field.dataType)))
+    return raw, value
+
+
+def typed_columns(schema: T.StructType) -> list[Column]:
+    """The declared columns of ``schema``, parsed from text columns of the same names."""
+    return [_typed(field)[1].alias(field.name) for field in schema.fields]
+
+
+def problem(schema: T.StructType) -> Column:
+    """Which value of a row its column can't hold, if any; such a row must not be taken for an incomplete one."""
+    found = []
     for field in schema.fields:
-        raw = missing_to_null(F.col(f"`{field.name}`"))
-        if isinstance(field.dataType, T.StringType):
-            out.append(raw.alias(field.name))
-            continue
-        value = raw.try_cast(field.dataType)
-        if isinstance(field.dataType, T.IntegralType):
-            number = raw.try_cast("decimal(38,10)")
-            value = F.coalesce(value, F.when(number == F.floor(number), number.try_cast(field.dataType)))
-        problem = F.concat(F.lit(f"column {field.name} can't hold "), raw, F.lit(f" as {field.dataType.simpleString()}"))
-        rejected = F.when(raw.isNotNull(), F.raise_error(problem).cast(field.dataType))
-        out.append(F.coalesce(value, rejected).alias(field.name))
-    return out
+        raw, value = _typed(field)
+        said = F.concat(F.lit(f"column {field.name} can't hold "), raw, F.lit(f" as {field.dataType.simpleString()}"))
+        found.append(F.when(raw.isNotNull() & value.isNull(), said))
+    return F.coalesce(*found)

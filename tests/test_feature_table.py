@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from dealerlens.features.feature_table import read_feature_table, write_feature_table
 from dealerlens.plans import dealer_features as jobs
 from dealerlens.sources.tables import read_table
 
@@ -28,11 +29,23 @@ def test_rerun_replaces_only_its_date(spark, root):
     june_rows = rows_of(june)
     again = rows_of(jobs.build_feature_table(spark, root, [dt.date(2025, 7, 1)], path=path))
     assert again == july_rows
-    stored = spark.read.parquet(path)
-    assert stored.count() == len(june_rows) + len(july_rows)
+    stored = read_feature_table(spark, path, [dt.date(2025, 5, 31), dt.date(2025, 6, 30)])
+    assert rows_of(stored) == sorted(june_rows + july_rows)
     assert stored.select("event_date").distinct().count() == 2
 
 
+def test_rerun_without_rows_leaves_none_and_earlier_results_readable(spark, root):
+    path, end = tempfile.mkdtemp(prefix="dealerlens-features-"), dt.date(2025, 5, 31)
+    before = jobs.build_feature_table(spark, root, [dt.date(2025, 6, 1)], path=path)
+    rows = rows_of(before)
+    july = rows_of(jobs.build_feature_table(spark, root, [dt.date(2025, 7, 1)], path=path))
+    write_feature_table(before.where("false"), path, [end])
+    assert read_feature_table(spark, path, [end]).count() == 0
+    assert rows_of(before) == rows and rows
+    assert rows_of(read_feature_table(spark, path, [end, dt.date(2025, 6, 30)])) == july
+    assert read_feature_table(spark, path + "/never", [end]).count() == 0
+
+
 def test_backfill_month_equals_single_run(spark, root):
     months = [dt.date(2025, 3, 1), dt.date(2025, 4, 1), dt.date(2025, 5, 1)]
     path = tempfile.mkdtemp(prefix="dealerlens-backfill-")

@@ -125,3 +125,38 @@ def test_hot_dealer_matches_reference(spark, root, name, broadcast):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert problem is None, problem
+
+
+@pytest.fixture(scope="module")
+def spread_root(spark, root, tmp_path_factory):
+    """The same tables in many files, as a hot dealer's rows can only be split between files."""
+    folder = str(tmp_path_factory.mktemp("spread"))
+    for name in ("realm_type", "dealer_master", "ads_data", "dealer_activity"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(12).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["ads_photos_cycle", "ads_photos_truck", "ads_photos_rv", "ads_features",
+     "activity_visits_3m", "activity_time_60_90", "activity_features"],
+)
+def test_one_join_takes_the_facts_and_splits_the_hot_dealer(spark, spread_root, name):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+        "spark.sql.files.maxPartitionBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        found = getattr(jobs, name)(spark, spread_root)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    final = plan.split("Initial Plan")[0]
+    assert final.count("SortMergeJoin") == 1 and "SortMergeJoin(skew=true)" in final
