@@ -16,7 +16,7 @@ from dealerlens import config
 from dealerlens.features import activity as activity_f
 from dealerlens.features import ads as ads_f
 from dealerlens.features import billing as billing_f
-from dealerlens.features import coop, dimension, feature_table, payments, staff, web
+from dealerlens.features import assignments, coop, dimension, feature_table, payments, retention, staff, web
 from dealerlens.functions import dates
 from dealerlens.ingest import quality
 from dealerlens.session import shared_path
@@ -193,14 +193,7 @@ def build_feature_table(
     spark: SparkSession, root: str, months: list[dt.date], path: str | None = None
 ) -> DataFrame:
     """Compute the feature table for ``months``, write it, and return the written rows."""
-    rows = feature_table.dealer_feature_rows(
-        _realms(spark, root),
-        read_table(spark, root, "ads_data"),
-        read_table(spark, root, "dealer_activity"),
-        read_table(spark, root, "billing_data"),
-        read_table(spark, root, "omniture_data"),
-        months,
-    )
+    rows = _feature_rows(spark, root, months)
     path = path or feature_table_path(spark, root)
     ends = [_previous_month_end(config.as_date(m)) for m in months]
     feature_table.write_feature_table(rows, path, ends)
@@ -228,17 +221,50 @@ def dealer_feature_backfill(
 
 
 
-def dealer_feature_wide(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """The feature table for one reporting date, one row per dealer, a column per parameter."""
-    rows = feature_table.dealer_feature_rows(
+def _feature_rows(spark: SparkSession, root: str, months: list[dt.date]) -> DataFrame:
+    return feature_table.dealer_feature_rows(
         _realms(spark, root),
         read_table(spark, root, "ads_data"),
         read_table(spark, root, "dealer_activity"),
         read_table(spark, root, "billing_data"),
         read_table(spark, root, "omniture_data"),
-        [config.as_date(as_of)],
+        months,
     )
-    return feature_table.wide_features(rows)
+
+
+def dealer_feature_wide(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """The feature table for one reporting date, one row per dealer, a column per parameter."""
+    return feature_table.wide_features(_feature_rows(spark, root, [config.as_date(as_of)]))
+
+
+def dealer_rep_assignment(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Every dealer with the sales rep and manager who look after it on the reporting date."""
+    return assignments.dealer_rep_assignment(
+        read_table(spark, root, "dealer_master"),
+        read_table(spark, root, "rep_assignment_history"),
+        read_table(spark, root, "rep_master"),
+        read_table(spark, root, "manager_master"),
+        config.as_date(as_of),
+    )
+
+
+def rep_feature_report(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """All retention signals per sales manager, rep and realm, over the dealers each looks after."""
+    return assignments.rep_feature_report(
+        _feature_rows(spark, root, [config.as_date(as_of)]),
+        read_table(spark, root, "rep_assignment_history"),
+        config.as_date(as_of),
+    )
+
+
+def dealer_overdue_balance(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Per dealer: what it owes on invoices past their due date."""
+    return retention.overdue_balances(_billing(spark, root), config.as_date(as_of))
+
+
+def dealer_retention_cohorts(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Per realm and month of first invoice: the share of dealers still billed in each later month."""
+    return retention.retention_cohorts(_billing(spark, root), _realms(spark, root), config.as_date(as_of))
 
 
 def coop_monthly_spend(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,8 @@ archive never travels through the JVM as one value), and:
 
 * list the members from the central directory, for the manifest;
 * unpack each CSV member into a shared staging folder, one task per member, cutting it
-  into parts at record boundaries (quotes are tracked, so a quoted line break never
-  splits a record) and repeating the header in every part.  Spark's own CSV reader then
+  into parts at record boundaries (a line break in a quoted field never splits a record,
+  nor does a stray quote) and repeating the header in every part.  Spark's own CSV reader then
   reads the parts in parallel.
 
 Staged files are named by archive and member position, never by the member's own name,
@@ -20,10 +20,10 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 import sys
 import zipfile
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,13 +31,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealerlens.sources.landing import list_files
+from dealerlens.sources.landing import file_system, list_files
 
 # Ship this module's task code by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Target size of one staged CSV part.
 PART_BYTES = 128 << 20
+#: Text copied at a time.
+BLOCK_BYTES = 1 << 20
+#: The longest record that is looked for.
+RECORD_BYTES = 64 << 20
+
+#: A quoted field from its opening quote on, with its closing quote if it has one.
+_QUOTED = re.compile(rb'(?:(?<=[,\n\r])|\A)"[^"]*+(?:""[^"]*+)*+("?)')
 
 MEMBER_SCHEMA = T.StructType(
     [
@@ -63,18 +70,6 @@ STAGED_SCHEMA = T.StructType(
 )
 
 
-def _filesystem(uri: str):
-    """An Arrow file system and the path within it, for a local path or a URI."""
-    from pyarrow import fs
-
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return fs.LocalFileSystem(), parsed.path if parsed.scheme else uri
-    if parsed.scheme in ("s3a", "s3n"):
-        uri = "s3" + uri[len(parsed.scheme):]
-    return fs.FileSystem.from_uri(uri)
-
-
 def member_is_safe(name: str) -> bool:
     """Whether a member name stays inside the folder it is unpacked into."""
     if not name or name.startswith(("/", "\\")) or "\\" in name:
@@ -88,9 +83,9 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = {k: [] for k in MEMBER_SCHEMA.names}
         for path in batch.column("path").to_pylist():
-            name = posixpath.basename(urlparse(path).path)
+            name = posixpath.basename(path)
             try:
-                filesystem, inner = _filesystem(path)
+                filesystem, inner = file_system(path)
                 with filesystem.open_input_file(inner) as handle, zipfile.ZipFile(handle) as archive:
                     found = [
                         (path, name, index, info.filename, info.file_size, member_is_safe(info.filename), None)
@@ -149,37 +144,66 @@ def _archive_key(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
+def _quoted(text: bytes) -> list[tuple[int, int]]:
+    """Where the quoted fields of whole records lie; a field that isn't closed yet reaches beyond the text."""
+    if b'"' not in text:
+        return []
+    found = []
+    for field in _QUOTED.finditer(text):
+        closed = field.end() < len(text) and field[1]
+        found.append((field.start(), field.end() if closed else len(text) + 1))
+    return found
+
+
+def _first_record(text: bytes) -> int:
+    """Length of the text's first record with its line end; 0 if it has no end yet."""
+    at = 0
+    for start, end in _quoted(text):
+        if (cut := text.find(b"\n", at, start)) >= 0:
+            return cut + 1
+        at = end
+    return text.find(b"\n", at) + 1
+
+
+def _whole_records(text: bytes) -> int:
+    """Length of all records of the text that have their line end."""
+    limit = len(text)
+    for start, end in reversed(_quoted(text)):
+        if (cut := text.rfind(b"\n", end, limit)) >= 0:
+            return cut + 1
+        limit = start
+    return text.rfind(b"\n", 0, limit) + 1
+
+
 def _copy_member(source, open_part, part_bytes: int = PART_BYTES) -> tuple[int, int]:
-    """Copy CSV text from ``source`` into parts no larger than about ``PART_BYTES``.
+    """Copy CSV text from ``source``, block by block, into parts of about ``part_bytes``.
 
-    A part ends only where the text outside quotes ends a line, so a record is never split.
-    Every part starts with the header record.  Returns (parts, bytes).
+    A part ends only where a record does.  As in the CSV reader, a quote opens a field only at the
+    field's beginning; elsewhere it is an ordinary character.  Every part starts with the header
+    record.  Returns (parts, bytes).
     """
-    header = b""
-    in_quotes = False
-    for line in source:
-        header += line
-        in_quotes ^= line.count(b'"') % 2 == 1
-        if not in_quotes:
-            break
-    parts, written, size = 0, 0, 0
-    out = open_part(parts)
-    out.write(header)
-    parts = 1
-    for line in source:
-        if size >= part_bytes and not in_quotes:
-            out.close()
-            out = open_part(parts)
+    block = min(part_bytes, BLOCK_BYTES)
+    held = b""
+    while not (head := _first_record(held)) and (more := source.read(block)):
+        held += more
+    header, held = (held[:head], held[head:]) if head else (held, b"")
+    parts, written, size, out = 0, 0, 0, None
+    while True:
+        more = source.read(block)
+        held += more
+        whole = _whole_records(held) if more else len(held)
+        if len(held) - whole > RECORD_BYTES:
+            raise ValueError(f"a record is longer than {RECORD_BYTES} bytes; a quote may not be closed")
+        if out is None or (whole and size >= part_bytes):
+            if out is not None:
+                out.close()
+            out, size, parts = open_part(parts), 0, parts + 1
             out.write(header)
-            parts += 1
-            size = 0
-        out.write(line)
-        size += len(line)
-        written += len(line)
-        if line.count(b'"') % 2 == 1:
-            in_quotes = not in_quotes
-    out.close()
-    return parts, written
+        out.write(held[:whole])
+        size, written, held = size + whole, written + whole, held[whole:]
+        if not more:
+            out.close()
+            return parts, written
 
 
 def _stager(staging: str, part_bytes: int):
@@ -194,9 +218,9 @@ def _stager(staging: str, part_bytes: int):
                 out["archive_path"].append(path)
                 out["member_index"].append(index)
                 try:
-                    out_fs, out_dir = _filesystem(folder)
+                    out_fs, out_dir = file_system(folder)
                     out_fs.create_dir(out_dir, recursive=True)
-                    in_fs, inner = _filesystem(path)
+                    in_fs, inner = file_system(path)
                     with in_fs.open_input_file(inner) as handle, zipfile.ZipFile(handle) as zf:
                         info = zf.infolist()[index]
                         with zf.open(info) as raw:

@@ -11,7 +11,7 @@ import duckdb
 DEALER_TABLES = (
     "realm_type", "category", "manager_master", "dealer_master", "rep_master",
     "dealer_rep_manager_mapping", "ads_data", "dealer_activity", "billing_data",
-    "omniture_data", "co_op_data",
+    "omniture_data", "co_op_data", "rep_assignment_history",
 )
 
 

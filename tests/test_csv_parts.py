@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,3 +47,21 @@ def test_parts_parse_to_the_same_records(rows, limit):
         assert parsed[0] == ["a", "b"]
         records.extend(parsed[1:])
     assert records == list(csv.reader(io.StringIO(data.decode(), newline="")))[1:]
+
+
+def test_a_stray_quote_cuts_no_record():
+    """Made-up rows whose unquoted text holds single quotes, among quoted line breaks."""
+    rows = [f'{i},5" pipe' if i % 7 == 0 else f'{i},"two\nlines, ""{i}"""' for i in range(300)]
+    parts = _parts(("a,b\n" + "\n".join(rows) + "\n").encode(), 64)
+    assert len(parts) > 50
+    found = [part.removeprefix(b"a,b\n").decode() for part in parts]
+    assert all(text == "" or text.split(",")[0].isdigit() for text in found)
+    assert "".join(found) == "\n".join(rows) + "\n"
+
+
+def test_a_quote_that_is_never_closed_is_an_error(monkeypatch):
+    from dealerlens.sources import archives
+
+    monkeypatch.setattr(archives, "RECORD_BYTES", 1000)
+    with pytest.raises(ValueError, match="a quote may not be closed"):
+        _parts(b'a,b\n1,"open\n' + b"2,x\n" * 1000, 64)

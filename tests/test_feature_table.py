@@ -8,7 +8,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from dealerlens.features.feature_table import read_feature_table, write_feature_table
+from dealerlens.features.dimension import dealer_realms
+from dealerlens.features.feature_table import (
+    activity_parameters,
+    ad_parameters,
+    read_feature_table,
+    web_parameters,
+    write_feature_table,
+)
 from dealerlens.plans import dealer_features as jobs
 from dealerlens.sources.tables import read_table
 
@@ -47,10 +54,10 @@ def test_rerun_without_rows_leaves_none_and_earlier_results_readable(spark, root
 
 
 def test_backfill_month_equals_single_run(spark, root):
-    months = [dt.date(2025, 3, 1), dt.date(2025, 4, 1), dt.date(2025, 5, 1)]
+    months = [dt.date(2025, month, 1) for month in range(1, 13)]
     path = tempfile.mkdtemp(prefix="dealerlens-backfill-")
     stacked = jobs.build_feature_table(spark, root, months, path=path)
-    for month in (months[0], months[2]):
+    for month in (months[0], months[2], months[-1]):
         single = jobs.build_feature_table(
             spark, root, [month], path=tempfile.mkdtemp(prefix="dealerlens-single-")
         )
@@ -58,6 +65,14 @@ def test_backfill_month_equals_single_run(spark, root):
         assert rows_of(stacked.where(F.col("event_date") == F.lit(end))) == rows_of(single)
 
 
+def test_a_backfill_reads_each_activity_table_once(spark, root):
+    realms = dealer_realms(read_table(spark, root, "dealer_master"), read_table(spark, root, "realm_type"))
+    months = [dt.date(2025, month, 1) for month in range(1, 13)]
+    for build, table in ((ad_parameters, "ads_data"), (activity_parameters, "dealer_activity"), (web_parameters, "omniture_data")):
+        plan = build(read_table(spark, root, table), realms, months)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 3, table  # the table, the dealers and the realms
+
+
 def test_one_row_per_dealer_and_parameter(spark, root):
     table = jobs.dealer_feature_table(spark, root)
     assert table.count() == table.select("dealer_id", "parameter_name").distinct().count()
