@@ -1,10 +1,11 @@
 """Documents joined by the Jaccard similarity of their word shingles, without losing a link.
 
 The join treats sets by size.  Of a small set, every subset that a partner must contain is
-enumerated.  A large set is dealt by the shingles' hashes into one part more than two linked
-sets can differ in, so linked sets agree on a whole part; inverted lists are kept for parts,
-because a list for each shingle would gather all documents that quote a common passage.  The
-size where one way takes over is the one with the least estimated cost.
+enumerated.  A large set is dealt by the shingles' hashes into so many parts that more hold
+shingles than two linked sets can differ in, so linked sets agree on a whole part that isn't
+empty; inverted lists are kept for parts, because a list for each shingle would gather all
+documents that quote a common passage.  The size where one way takes over is the one with the
+least estimated cost.
 
 Sets on one list are compared by parity sketches, whose distance never exceeds the number of
 shingles that differ.  What passes is compared shingle by shingle.
@@ -27,6 +28,8 @@ from dealerlens.llm.shingles import mix, shingle_sets
 
 #: Sizes within a class differ by this factor at most.
 _CLASS = 1.5
+#: Parts for each shingle that may differ: enough that hardly a set has too few parts filled.
+_PARTS = 1.2
 #: What a part on an inverted list costs beside an enumerated subset, which rarely meets a false partner.
 _PART_COST = 4
 #: Sizes up to which subsets are considered.
@@ -46,7 +49,7 @@ def _classes(size: int, similarity: float) -> list[tuple[int, int]]:
     own = int(math.log(size) / math.log(_CLASS) + 1e-9)
     chosen = [own, own + 1] if size / similarity >= _CLASS ** (own + 1) else [own]
     most = (1 - similarity) / (1 + similarity)
-    return [(c, int(2 * _CLASS ** (c + 1) * most + 1e-6) + 1) for c in chosen]
+    return [(c, int(2 * _CLASS ** (c + 1) * most * _PARTS + 1e-6) + 1) for c in chosen]
 
 
 def cheapest_boundary(counts: dict[int, int], similarity: float) -> int:
@@ -77,8 +80,10 @@ def set_keys(shingles: np.ndarray, similarity: float, boundary: int) -> np.ndarr
             part = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
             full = ends[1:] > ends[:-1]
-            # Sets with so few parts filled may agree on empty ones alone.
-            wanted = full if full.sum() >= parts else np.ones(parts, bool)
+            # What differs between linked sets of this class touches at most so many parts.
+            apart = min(2 * _CLASS ** (kind + 1) * (1 - similarity) / (1 + similarity), size * (1 / similarity - 1))
+            # Only sets with no more parts filled than that may agree on empty ones alone.
+            wanted = full if full.sum() > apart + 1e-6 else np.ones(parts, bool)
             keys.append(mix(sums[ends[1:]] - sums[ends[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(97) + np.uint64(kind + 1) * np.uint64(1 << 40))[wanted])
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
@@ -175,10 +180,9 @@ def _linked(members: DataFrame, value: str, similarity: float, judge: Callable)
     return met.mapInArrow(edges, "a long, b long")
 
 
-def _lists(distinct: DataFrame) -> DataFrame:
+def _lists(postings: DataFrame) -> DataFrame:
     """(list, set_id) for keys that different sets share; lists with the same members are kept once."""
     on_key = Window.partitionBy("key")
-    postings = distinct.select("set_id", F.explode("keys").alias("key"))
     shared = postings.withColumn("low", F.min("set_id").over(on_key)).withColumn("high", F.max("set_id").over(on_key))
     members = stored(shared.where("low <> high").select("key", "set_id").distinct(), "set-lists")
     name = F.xxhash64(F.count(F.lit(1)), F.sum(F.xxhash64("set_id") % (1 << 40)), F.sum(F.xxhash64("set_id", F.lit(1)) % (1 << 40)))
@@ -196,6 +200,19 @@ def _marks(rows: DataFrame) -> np.ndarray:
     return np.unpackbits(marks.ravel(), bitorder="little").astype(bool)
 
 
+def _marked(rows: pa.RecordBatch, marks: np.ndarray) -> pa.RecordBatch:
+    return rows.filter(pa.array(marks[rows["doc_id"].fill_null(0).to_numpy() % _MARKS]))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
+
+
+def _names(sets: list[np.ndarray]) -> np.ndarray:
+    """A number for each set, the same for equal ones."""
+    return np.array([int(mix(mix(x).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(x)))[0]) for x in sets], np.uint64).view(np.int64)
+
+
 def shingle_groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -210,31 +227,35 @@ def shingle_groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     boundary = cheapest_boundary({r["size"]: r["count"] for r in few.groupBy("size").count().collect()}, similarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                sets = list(shingle_sets(part["text"], width))
-                names = [int(mix(mix(x).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(x)))[0]) for x in sets]
-                keys = [set_keys(x, similarity, boundary).view(np.int64) for x in sets]
-                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(np.array(names, np.uint64).view(np.int64)),
-                     pa.array([parity_sketch(x).tobytes() for x in sets], pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.empty(0, np.int64)])))],
-                    names=["doc_id", "size", "set_id", "sketch", "keys"],
-                )
-
-    sets = stored(texts.mapInArrow(describe, "doc_id long, size long, set_id long, sketch binary, keys array<long>"), "shingle-sets")
+        for part in _parts(batches):
+            sets = list(shingle_sets(part["text"], width))
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(_names(sets)), pa.array([parity_sketch(x).tobytes() for x in sets], pa.binary())],
+                names=["doc_id", "size", "set_id", "sketch"],
+            )
+
+    sets = stored(texts.mapInArrow(describe, "doc_id long, size long, set_id long, sketch binary"), "shingle-sets")
     distinct = sets.where("size > 0").groupBy("set_id")
-    lists = _lists(distinct.agg(F.first("keys").alias("keys")))
     firsts = stored(distinct.agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "distinct-sets")
+    once = docs.sparkSession.sparkContext.broadcast(np.packbits(_marks(firsts)))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(once.value).astype(bool)
+        for part in _parts(batches):
+            sets = list(shingle_sets(_marked(part, marked)["text"], width))
+            keys = [set_keys(x, similarity, boundary).view(np.int64) for x in sets]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(_names(sets), [len(x) for x in keys])), pa.array(np.concatenate([*keys, np.empty(0, np.int64)]))], names=["set_id", "key"]
+            )
+
+    lists = _lists(texts.mapInArrow(post, "set_id long, key long"))
     likely = components(_linked(lists.join(firsts, "set_id"), "sketch", similarity, _sketch_links))
     compared = stored(likely.select(F.col("id").alias("set_id"), F.col("component").alias("list")).join(firsts.drop("sketch"), "set_id"), "likely-sets")
     marks = docs.sparkSession.sparkContext.broadcast(np.packbits(_marks(compared)))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.unpackbits(marks.value).astype(bool)
-        for batch in batches:
-            part = batch.filter(pa.array(marked[batch["doc_id"].fill_null(0).to_numpy() % _MARKS]))
+        for part in (_marked(batch, marked) for batch in batches):
             found = pa.array([x.tobytes() for x in shingle_sets(part["text"], width)], pa.binary())
             yield pa.RecordBatch.from_arrays([part["doc_id"], found], names=["doc_id", "shingles"])
 

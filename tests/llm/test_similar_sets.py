@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from dealerlens.llm.components import components
-from dealerlens.llm.similar_sets import shingle_groups
+from dealerlens.llm.similar_sets import set_keys, shingle_groups
 from tests.llm.conftest import prose
 
 
@@ -69,3 +70,19 @@ def test_groups_match_brute_force(spark, odd_docs, no_docs, width, percent):
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in enumerate(sets)}
     assert {i: r["component_id"] for i, r in found.items()} == expected
     assert shingle_groups(no_docs, width, percent / 100).count() == 0
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.9])
+def test_unrelated_sets_share_no_list_and_linked_ones_do(similarity):
+    rng = np.random.default_rng(4)
+    for size in (30, 60, 111, 300, 420, 1500):
+        sets = [np.unique(rng.integers(0, 2**64, size, dtype=np.uint64)) for _ in range(60)]
+        keys = [set(set_keys(x, similarity, 12).tolist()) for x in sets]
+        shared = sum(bool(a & b) for k, a in enumerate(keys) for b in keys[:k])
+        assert shared <= 0.001 * 60 * 59 / 2, size
+        for x, own in zip(sets, keys, strict=True):
+            common = int(np.ceil(2 * size * similarity / (1 + similarity)))  # of two equally large sets that just link
+            other = np.concatenate([rng.permutation(x)[:common], rng.integers(0, 2**64, size - common, dtype=np.uint64)])
+            assert own & set(set_keys(np.unique(other), similarity, 12).tolist())
+            smaller = np.sort(rng.permutation(x)[: int(np.ceil(similarity * size))])
+            assert own & set(set_keys(smaller, similarity, 12).tolist())
