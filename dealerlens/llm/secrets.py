@@ -8,6 +8,7 @@ whose matches need no trigram searches every document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from re import _parser as regex_parser
 from typing import NamedTuple
 
@@ -42,6 +43,8 @@ RULES = BASE_RULES + MORE_RULES
 
 _GAP = "\0"
 _MOST = 64
+#: Characters of a block when a long text is put together anew.
+_BLOCK = 1024
 
 
 def _literals(tree: object) -> list[str]:
@@ -101,6 +104,18 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     )
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array combined with all before it.
+
+    The reach doubles from round to round, so long arrays take a few rounds and not a copy for each number.
+    """
+    def further(so_far: Column, reach: Column) -> Column:
+        joined = F.transform(so_far, lambda x, i: F.when(i >= reach, combine(F.get(so_far, i - reach), x)).otherwise(x))
+        return F.when(F.size(so_far) > reach, joined).otherwise(so_far).cast("array<int>")
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), values.cast("array<int>"), further)
+
+
 def _spans(text: Column, rank: int, rule: Rule) -> Column:
     """A rule's matches, leftmost first and without overlap, as (start, rank, end) in characters.
 
@@ -109,24 +124,15 @@ def _spans(text: Column, rank: int, rule: Rule) -> Column:
     between = F.transform(F.split(text, rule.pattern, -1), F.char_length)
     found = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.char_length)
     value = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.char_length)
-    steps = F.arrays_zip(between.alias("gap"), found.alias("size"), value.alias("value"))
-    one = F.struct(F.lit(0).alias("start"), F.lit(rank).alias("rank"), F.lit(0).alias("end"))
-    nothing = F.struct(F.lit(0).alias("at"), F.slice(F.array(one), 1, 0).alias("spans"))
-
-    def step(so_far: Column, x: Column) -> Column:
-        start = so_far["at"] + x["gap"]
-        end = start + F.coalesce(x["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        return F.struct(
-            end.alias("at"),
-            F.when(x["value"] >= rule.least, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"),
-        )
+    ends = _running(F.zip_with(between, found, lambda gap, size: gap + F.coalesce(size, F.lit(0))), lambda a, b: a + b)
+    matches = F.filter(F.arrays_zip(ends.alias("end"), found.alias("size"), value.alias("value")), lambda x: x["value"] >= rule.least)
+    return F.when(text.rlike(rule.pattern), F.transform(matches, lambda x: F.struct(
+        (x["end"] - x["size"]).alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end")
+    )))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(steps, nothing, step, lambda x: x["spans"])).otherwise(F.slice(F.array(one), 1, 0))
 
-
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add `secrets`: the spans (start, rank, end) of all rules' matches, sorted; rank is the rule's place.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, name: str = "secrets") -> DataFrame:
+    """Add the spans (start, rank, end) of all rules' matches, sorted, as column `name`; rank is the rule's place.
 
     Positions count characters, ends are exclusive.  Null and empty texts have no spans.  The
     few bytes that the index keeps of a candidate are broadcast if they are small enough, else
@@ -141,26 +147,40 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         indexed = trigram_query(rule.pattern) is not None
         parts.append(F.when(F.col("_rules").bitwiseAND(1 << rank) > 0, spans) if indexed else spans)
     everything = F.flatten(F.array_compact(F.array(*parts)))
-    return joined.select(*[docs[c] for c in docs.columns if c != "secrets"], F.sort_array(everything).alias("secrets"))
+    return joined.select(*[docs[c] for c in docs.columns if c != name], F.sort_array(everything).alias(name))
 
 
 def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace every secret span of `text` by a mask; overlapping spans get one."""
-    found = find_secrets(docs)
-    text = F.col("text")
-
-    def step(so_far: Column, span: Column) -> Column:
-        kept = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        new = F.when(span["start"] >= so_far["at"], F.concat(so_far["text"], kept, F.lit(mask))).otherwise(so_far["text"])
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), new.alias("text"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    """Replace every secret span of `text` by a mask; overlapping spans get one.
 
-    def rest(so_far: Column) -> Column:
-        return F.concat(so_far["text"], F.substring(text, so_far["at"] + 1, F.char_length(text)))
-
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", begin, step, rest)).otherwise(text)
-    return found.withColumn("text", clean).drop("secrets")
+    Null and empty texts stay as they are, and so do all other columns.
+    """
+    found = find_secrets(docs, name="_secrets")
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    # Where the text goes on before each span: behind all spans that begin earlier.
+    before = F.concat(F.array(F.lit(0)), _running(F.col("_secrets.end"), F.greatest))
+    cut = found.withColumn("_blocks", F.when(F.size("_secrets") > 0, blocks)).withColumn("_before", before)
+    last = F.element_at("_before", -1)
+    pieces = F.transform(F.arrays_zip("_secrets", "_before"), lambda x: F.when(
+        x["_secrets"].isNull(), _between(F.col("_blocks"), last, F.char_length("text"))
+    ).when(
+        x["_secrets"]["start"] >= x["_before"], F.concat(_between(F.col("_blocks"), x["_before"], x["_secrets"]["start"]), F.lit(mask))
+    ))
+    clean = F.when(F.size("_secrets") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
+    return cut.withColumn("text", clean).select(*docs.columns)
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from start to end of a text that is cut into blocks, so that none is searched from its beginning."""
+    first, last = F.floor(start / _BLOCK).cast("int"), F.floor(end / _BLOCK).cast("int")
+    head, tail = F.coalesce(F.get(blocks, first), F.lit("")), F.coalesce(F.get(blocks, last), F.lit(""))
+    inner = F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    within = F.substring(head, start % _BLOCK + 1, end - start)
+    return F.when(first == last, within).otherwise(F.concat(F.substring(head, start % _BLOCK + 1, F.lit(_BLOCK)), inner, F.substring(tail, F.lit(1), end % _BLOCK)))
+
+
+def _of_rank(rank: int) -> Callable[[Column], Column]:
+    return lambda span: span["rank"] == rank
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
@@ -173,7 +193,7 @@ def secret_report(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["rank"]], s["start"], s["end"])), ",")
 
     counts = [
-        F.size(F.filter("secrets", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{rule.kind}")
+        F.size(F.filter("secrets", _of_rank(rank))).cast("long").alias(f"n_{rule.kind}")
         for rank, rule in enumerate(BASE_RULES)
     ]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
