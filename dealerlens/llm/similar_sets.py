@@ -167,8 +167,8 @@ def _linked(members: DataFrame, value: str, similarity: float, judge: Callable)
                 [pa.array([held[i][0] for i, _ in found], pa.int64()), pa.array([held[j][0] for _, j in found], pa.int64())], names=["a", "b"]
             )
 
-        for batch in batches:
-            for meeting, *row in zip(*(batch[c].to_pylist() for c in ("meeting", "set_id", "size", value)), strict=True):
+        for part in _parts(batches):
+            for meeting, *row in zip(*(part[c].to_pylist() for c in ("meeting", "set_id", "size", value)), strict=True):
                 if meeting != now:
                     if (done := flush()) is not None:
                         yield done
@@ -255,7 +255,7 @@ def shingle_groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.unpackbits(marks.value).astype(bool)
-        for part in (_marked(batch, marked) for batch in batches):
+        for part in (_marked(rows, marked) for rows in _parts(batches)):
             found = pa.array([x.tobytes() for x in shingle_sets(part["text"], width)], pa.binary())
             yield pa.RecordBatch.from_arrays([part["doc_id"], found], names=["doc_id", "shingles"])
 
