@@ -182,7 +182,7 @@ def _copy_member(source, open_part, part_bytes: int = PART_BYTES) -> tuple[int,
     field's beginning; elsewhere it is an ordinary character.  Every part starts with the header
     record.  Returns (parts, bytes).
     """
-    block = min(part_bytes, BLOCK_BYTES)
+    block = max(1, min(part_bytes // 4, BLOCK_BYTES))
     held = b""
     while not (head := _first_record(held)) and (more := source.read(block)):
         held += more
