@@ -1,16 +1,21 @@
 """Main text of web pages, with each host's template deduced from its own pages.
 
-Tokens (a piece of text at its place in the page) that occur on the same pages of a host form an
-equivalence class.  The class that holds the page's root is the template, and classes that cover
-most of the host's pages nest in it; their text is the host's own and not the article's.  Pages
-without text don't count.  Elements that stand for menus, adverts, comments and the like take
-their contents with them.  The slots that remain are the article.
+A token is a piece of text at its place in the page.  Its occurrence vector says how often it
+stands on each of the host's different pages; tokens with equal vectors form an equivalence class.
+Classes that cover most of the pages nest in the class of the page's root, which all pages have,
+and make up the template.  What lies between its tokens are the slots, which hold the article.
+
+Template text goes, but for what belongs to the article's own flow: a heading that leads into a slot,
+and text beside slots that has others before and after it.  Elements that stand for menus, adverts,
+comments and the like take their contents with them, slots too.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
@@ -21,8 +26,8 @@ from pyspark.sql import functions as F
 
 from dealerlens.llm.frames import stored
 
-#: Text needs to stand on this many different pages of a host before it counts as template.
-LEAST_PAGES = 10
+#: A class on fewer pages is no template: two pages that share text may as well be copies.
+LEAST_PAGES = 3
 #: Elements whose contents are never shown as text.
 _HIDDEN = "script|style|noscript|template|iframe|svg|textarea|title|object|canvas"
 #: Elements beside the article.
@@ -49,6 +54,7 @@ _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
     re.S | re.I,
 )
+_HEADING = re.compile(r"/h[1-6]\Z")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
@@ -59,6 +65,15 @@ class Block(NamedTuple):
     text: str
     aside: bool
     content: int  # 2 in an article, 1 in the main element, 0 elsewhere
+    parent: int  # number of the element around the text's own
+
+    @property
+    def token(self) -> int:
+        return crc32(self.place.encode()) << 32 | crc32(self.text.encode("utf-8", "surrogatepass"))
+
+    @property
+    def heading(self) -> bool:
+        return _HEADING.search(self.place) is not None
 
 
 class _Doubt(NamedTuple):
@@ -106,15 +121,16 @@ def blocks(html: str) -> list[Block]:
     found: list[tuple[Block, int]] = []
     doubts = [_Doubt(0, False)]  # the first is the page
     stack: list[tuple[str, str, bool, int, int]] = [("", "", False, 0, 0)]
+    numbers = [0]  # of the elements in the stack
     words: list[str] = []
-    at = 0
+    at = opened = 0
 
     def close() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
             _, place, aside, content, doubt = stack[-1]
-            found.append((Block(place, text, aside, content), doubt))
+            found.append((Block(place, text, aside, content, numbers[-2] if len(numbers) > 1 else -1), doubt))
 
     for m in _MARKUP.finditer(html):
         words.append(html[at : m.start()])
@@ -137,23 +153,43 @@ def blocks(html: str) -> list[Block]:
         if m[2]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), None)
             if depth:
-                del stack[depth:]
+                del stack[depth:], numbers[depth:]
             continue
         if stack[-1][0] == "p" or tag in ("li", "tr", "dt", "dd") and stack[-1][0] == tag:
             stack.pop()
+            numbers.pop()
             _, place, aside, content, doubt = stack[-1]
         inside = max(content, 2 if tag == "article" else 1 if tag == "main" else 0)
         if (plain := _maybe_aside(tag, m[4], content)) is not None:
             doubts.append(_Doubt(doubt, plain))
             doubt = len(doubts) - 1
         stack.append((tag, f"{place}/{tag}", aside or _surely_aside(tag, content), inside, doubt))
+        opened += 1
+        numbers.append(opened)
     words.append(html[at:])
     close()
     return _settled(found, doubts)
 
 
-def _token(place: str, text: str = "") -> int:
-    return crc32(place.encode()) << 32 | crc32(text.encode("utf-8", "surrogatepass"))
+def _without_template(found: Sequence[Block], template: frozenset[int]) -> list[Block]:
+    """The slots' blocks, and the template's that belong to the article's flow.
+
+    An article element that would lose more than half of its blocks keeps them all: its host's
+    pages are then near copies of each other.
+    """
+    slots = [b.token not in template for b in found]
+    if all(slots) or not any(slots):
+        return [b for b, slot in zip(found, slots, strict=True) if slot or b.content]
+    first, last = slots.index(True), len(slots) - 1 - slots[::-1].index(True)
+    beside = {b.parent for b, slot in zip(found, slots, strict=True) if slot}
+    stays = [slot or first < k < last and b.parent in beside and not b.heading for k, (b, slot) in enumerate(zip(found, slots, strict=True))]
+    for k in range(last - 1, -1, -1):
+        b = found[k]
+        if b.heading and not slots[k] and (k > first or b.content == 2):
+            stays[k] = stays[k + 1] and found[k + 1].place.startswith(b.place[:-2])
+    article = [stay for b, stay in zip(found, stays, strict=True) if b.content]
+    copies = 2 * sum(article) < len(article)
+    return [b for b, stay in zip(found, stays, strict=True) if stay or copies and b.content]
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -161,7 +197,9 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
 
     Text outside the article or main element is left out if that element holds most of what is left.
     """
-    kept = [b for b in blocks(html or "") if not b.aside and not (template and _token(b.place, b.text) in template)]
+    kept = [b for b in blocks(html or "") if not b.aside]
+    if template:
+        kept = _without_template(kept, template)
     for level in (2, 1):
         inside = [b for b in kept if b.content >= level]
         if inside and 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in kept):
@@ -171,29 +209,39 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): tokens of text that stands on most of a host's different pages that have text."""
+    """(host, template): the tokens of each host's template, for hosts that have one.
+
+    Of n different pages with text, a class of k tokens has to cover n / 2 + sqrt(n) / k: the fewer
+    pages a host has, the less likely is a majority that comes by chance to be told from a template,
+    while texts that always come together support each other.
+    """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, found, marks = [], [], []
+            hosts, found, times, marks = [], [], [], []
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                held = {_token(b.place, b.text) for b in blocks(html or "") if not b.aside}
+                held = Counter(b.token for b in blocks(html or "") if not b.aside)
                 if held:
-                    held.add(0)  # the page's root
-                hosts += [host] * len(held)
-                found += held
-                marks += [crc32((html or "").encode("utf-8", "surrogatepass"))] * len(held)
+                    page = blake2b(repr(sorted(held.items())).encode(), digest_size=8).digest()
+                    held[0] = 1  # the page's root
+                    hosts += [host] * len(held)
+                    found += held.keys()
+                    times += held.values()
+                    marks += [int.from_bytes(page, "little", signed=True)] * len(held)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(found, pa.uint64()).cast(pa.int64(), safe=False), pa.array(marks, pa.int64())],
-                names=["host", "token", "page"],
+                [pa.array(hosts, pa.string()), pa.array(found, pa.uint64()).cast(pa.int64(), safe=False), pa.array(times, pa.int64()), pa.array(marks, pa.int64())],
+                names=["host", "token", "times", "page"],
             )
 
-    held = pages.select("host", "html").mapInArrow(tokens, "host string, token long, page long")
-    covers = held.groupBy("host", "token").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    covers = stored(covers, "page-tokens")
-    roots = covers.where("token = 0").select(F.col("host").alias("_host"), F.col("pages").alias("_all"))
-    shared = covers.where("token != 0").join(roots, F.col("host") == F.col("_host")).where(2 * F.col("pages") > F.col("_all"))
-    return shared.groupBy("host").agg(F.collect_list("token").alias("template"))  # at most twice a page's texts
+    held = pages.select("host", "html").mapInArrow(tokens, "host string, token long, times long, page long")
+    entries = held.select("host", "token", F.xxhash64("page", "times").alias("entry"))  # of the occurrence vectors
+    vectors = entries.groupBy("host", "token").agg(F.count_distinct("entry").alias("pages"), F.expr("bit_xor(DISTINCT entry)").alias("vector"))
+    vectors = stored(vectors.where(F.col("pages") >= LEAST_PAGES), "page-tokens")
+    roots = vectors.where("token = 0").select(F.col("host").alias("_host"), F.col("pages").alias("_all"))
+    common = vectors.where("token != 0").join(roots, F.col("host") == F.col("_host")).where(2 * F.col("pages") > F.col("_all"))
+    classes = common.groupBy("host", "_all", "pages", "vector").agg(F.collect_list("token").alias("tokens"))  # at most a page's texts
+    nested = classes.where(F.col("pages") >= F.col("_all") / 2 + F.sqrt("_all") / F.size("tokens"))
+    return nested.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))  # at most twice a page's texts
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
