@@ -17,6 +17,9 @@ DEFAULT_AS_OF = dt.date(2025, 10, 1)
 #: First and last reporting months of a backfill run without a range.
 DEFAULT_BACKFILL = (dt.date(2025, 1, 1), dt.date(2025, 12, 1))
 
+#: First and last month starts whose leavers are looked at without a range: all outcomes known by the reporting date.
+DEFAULT_OUTCOMES = (dt.date(2024, 7, 1), dt.date(2025, 7, 1))
+
 #: Months back from ``as_of`` for the long (T3) and short (T2) cutoffs.
 LONG_CUTOFF_MONTHS = 3
 SHORT_CUTOFF_MONTHS = 2

@@ -11,12 +11,13 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealerlens import config
 from dealerlens.features import activity as activity_f
 from dealerlens.features import ads as ads_f
 from dealerlens.features import billing as billing_f
-from dealerlens.features import assignments, coop, dimension, feature_table, payments, retention, staff, web
+from dealerlens.features import assignments, coop, dimension, feature_table, outcomes, payments, retention, staff, web
 from dealerlens.functions import dates
 from dealerlens.ingest import quality
 from dealerlens.session import shared_path
@@ -221,7 +222,7 @@ def dealer_feature_backfill(
 
 
 
-def _feature_rows(spark: SparkSession, root: str, months: list[dt.date]) -> DataFrame:
+def _feature_rows(spark: SparkSession, root: str, months: list[dt.date], known_then: bool = False) -> DataFrame:
     return feature_table.dealer_feature_rows(
         _realms(spark, root),
         read_table(spark, root, "ads_data"),
@@ -229,6 +230,7 @@ def _feature_rows(spark: SparkSession, root: str, months: list[dt.date]) -> Data
         read_table(spark, root, "billing_data"),
         read_table(spark, root, "omniture_data"),
         months,
+        known_then,
     )
 
 
@@ -267,6 +269,29 @@ def dealer_retention_cohorts(spark: SparkSession, root: str, as_of=config.DEFAUL
     return retention.retention_cohorts(_billing(spark, root), _realms(spark, root), config.as_date(as_of))
 
 
+def retention_signal_strength(
+    spark: SparkSession, root: str, first=config.DEFAULT_OUTCOMES[0], last=config.DEFAULT_OUTCOMES[1]
+) -> DataFrame:
+    """Per realm and feature parameter: how well it told leaving dealers from staying ones in past months."""
+    months = dates.month_starts(first, last)
+    return outcomes.signal_strength(
+        _feature_rows(spark, root, months, known_then=True), outcomes.active_dealers(_billing(spark, root), months)
+    )
+
+
+def dealer_leaving_risk(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Every billed dealer's chance of leaving within three months, learned from earlier months."""
+    as_of = config.as_date(as_of)
+    billing = _billing(spark, root).where(F.col("invoice_date") < F.lit(as_of))
+    months = [*outcomes.learning_months(billing, as_of), as_of]
+    return outcomes.leaving_risk(
+        feature_table.wide_features(_feature_rows(spark, root, months, known_then=True)),
+        outcomes.active_dealers(billing, months),
+        _realms(spark, root),
+        as_of,
+    )
+
+
 def coop_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
     """Co-op claims, net amount and reversals per dealer and calendar month."""
     return coop.coop_monthly_spend(read_table(spark, root, "co_op_data"))
