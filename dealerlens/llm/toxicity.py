@@ -2,7 +2,8 @@
 
 One weight for each word feature serves all grades: the chance that a passage's grade is above k
 is a logistic function of its summed weights less the k-th threshold.  The chances add up to
-the expected severity.  A text is as toxic as its worst passage, so its length doesn't matter.
+the expected severity.  A text is judged by its worst passage, whose weights have to make up for the
+number of passages: among many, chance alone brings some telling words together.
 """
 
 from __future__ import annotations
@@ -42,6 +43,11 @@ def passages(words: np.ndarray, telling: np.ndarray) -> list[np.ndarray]:
     return [np.unique(at[a:b]) for a, b in zip(np.searchsorted(step, begins), np.searchsorted(step, begins + 2), strict=True)]
 
 
+def chances_taken(words: np.ndarray | int) -> np.ndarray:
+    """What the worst passage of a text of so many words has to make up for: the logarithm of its number of passages."""
+    return np.log(np.maximum(words / STEP, 1))
+
+
 class OrdinalModel(NamedTuple):
     """Telling features in order, their weights, and the ascending thresholds between grades."""
 
@@ -51,7 +57,8 @@ class OrdinalModel(NamedTuple):
 
     def above(self, words: np.ndarray) -> np.ndarray:
         """The chance of each grade above 0, and with it all higher ones, in the worst passage."""
-        return _logistic(max((self.weights[x].sum() for x in passages(words, self.telling)), default=0.0) - self.thresholds)
+        worst = max((self.weights[x].sum() for x in passages(words, self.telling)), default=0.0)
+        return _logistic(worst - chances_taken(words.shape[1]) - self.thresholds)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -85,9 +92,12 @@ def severity_grades(documents: list[np.ndarray], toxic: np.ndarray, grades: int
     return np.where(toxic, 1 + np.searchsorted(edges, found), 0)
 
 
-def fit(documents: list[np.ndarray], grades: np.ndarray, n: int, steps: int = 600, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
+def fit(
+    documents: list[np.ndarray], taken: np.ndarray, grades: np.ndarray, n: int, steps: int = 600, decay: float = 1e-5
+) -> tuple[np.ndarray, np.ndarray]:
     """Fit `n` features' weights and the thresholds by gradient descent (Adam) on the likelihood of the grades.
 
+    `taken` is what each document's weights have to make up for.
     Weights don't fall below 0, so no ordinary words make up for toxic ones beside them.
     """
     top = max(1, int(grades.max(initial=0)))
@@ -98,7 +108,7 @@ def fit(documents: list[np.ndarray], grades: np.ndarray, n: int, steps: int = 60
     values = np.concatenate([np.zeros(n), np.log((1 - share) / share)])
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1 if len(grades) else 1):
-        score = np.bincount(rows, weights=values[columns], minlength=len(grades))
+        score = np.bincount(rows, weights=values[columns], minlength=len(grades)) - taken
         error = _logistic(score[:, None] - values[n:]) - above
         slope = np.concatenate([np.bincount(columns, weights=error.sum(axis=1)[rows], minlength=n), -error.sum(axis=0)]) / len(grades)
         slope[:n] += decay * values[:n]
@@ -117,18 +127,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Or
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[x.tolist() for x in passages(words, telling)] for words in word_features(batch["text"], BEGINNINGS)]
+            found, sizes = [], []
+            for words in word_features(batch["text"], BEGINNINGS):
+                found.append([x.tolist() for x in passages(words, telling)])
+                sizes.append(words.shape[1])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["toxic"], pa.array(found, pa.list_(pa.list_(pa.int32())))], names=["doc_id", "toxic", "passages"]
+                [batch["doc_id"], batch["toxic"], pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.list_(pa.int32())))],
+                names=["doc_id", "toxic", "words", "passages"],
             )
 
-    rows = known.mapInArrow(held, "doc_id long, toxic int, passages array<array<int>>").toArrow().sort_by("doc_id")
+    rows = known.mapInArrow(held, "doc_id long, toxic int, words long, passages array<array<int>>").toArrow().sort_by("doc_id")
     texts = [[np.array(x, dtype=np.int64) for x in found] or [np.empty(0, np.int64)] for found in rows["passages"].to_pylist()]
     worst = [max(found, key=len) for found in texts]
     grades = severity_grades(worst, rows["toxic"].to_numpy() > 0)
-    weights, _ = fit(worst, grades, len(telling))
+    taken = chances_taken(rows["words"].to_numpy())
+    weights, _ = fit(worst, taken, grades, len(telling))
     worst = [max(found, key=lambda x: weights[x].sum()) for found in texts]
-    return OrdinalModel(telling, *fit(worst, grades, len(telling)))
+    return OrdinalModel(telling, *fit(worst, taken, grades, len(telling)))
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
