@@ -3,6 +3,7 @@
 Each open sequence takes the example whose demand vector has the largest dot product with the
 room that is left, both as shares of the limits, among the examples that fit (vector bin
 packing).  Where cutting is allowed and nothing fits, the largest example fills the rest.
+An example's loss tokens are its last ones: an answer follows its prompt.
 """
 
 from __future__ import annotations
@@ -84,10 +85,11 @@ class Packer:
                 alive[i] = False
             elif self.cut:
                 i = int(np.argmax(np.where(alive, tokens, -1)))
-                length = int(min(room[0], tokens[i], room[2] * tokens[i] // max(loss[i], 1) if loss[i] else room[0]))
+                free = tokens[i] - loss[i]
+                length = int(min(room[0], tokens[i], free + room[2]))
                 if length == 0:
                     break
-                lost = int(-(-loss[i] * length // tokens[i]))
+                lost = int(max(length - free, 0))
             elif pieces:
                 break
             else:
@@ -102,20 +104,37 @@ class Packer:
         return pieces
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits) -> DataFrame:
+def _cut_long(tokens: int, loss: int, limits: Limits) -> tuple[list[tuple[int, int]], int]:
+    """Pieces (start, length) of a long example that reach a limit by themselves, and where the rest starts."""
+    pieces, start = [], 0
+    while start < tokens:
+        free = max(tokens - loss - start, 0)
+        length = min(limits.tokens, free + limits.loss_tokens)
+        if length > tokens - start:
+            break
+        pieces.append((start, length))
+        start += length
+    return pieces, start
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits, prompt: str | None = None) -> DataFrame:
     """Pack the ids of every whole text, each followed by `end_id`, into sequences.
 
+    For instruction data, `prompt` names a column of texts that stand before those of `text`.
+    Their ids are packed too, but bear no loss; all others do.
+
     Returns a row for each piece: its document, the document's ids before it, its length, its
     sequence and its offset there, and the ids as little-endian unsigned 32-bit integers.
     Every id lies in exactly one piece.  Null and empty texts are only `end_id`; repeated rows
     are packed each.  Each task packs its own documents, and keeps a window of them at most.
     """
+    if min(limits) < 1:
+        raise ValueError(f"each limit must be at least 1: {limits}")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts = encoder(tokenizer).encode
         end = np.array([end_id], dtype="<u4").tobytes()
         packer, number = Packer(limits), TaskContext.get().partitionId() << 40
-        full = min(limits.tokens, limits.loss_tokens)
 
         def rows(sequences: Iterator[list[tuple[object, int, int]]]) -> Iterator[pa.RecordBatch]:
             nonlocal number
@@ -136,16 +155,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits)
             for at in range(0, len(batch), _SLICE):
                 part = batch.slice(at, _SLICE)
                 whole, rest = [], []
-                for doc, ids in zip(part["doc_id"].to_pylist(), encode_texts(part["text"].to_pylist()), strict=True):
-                    key, n = (doc, ids + end), len(ids) // 4 + 1
-                    whole += [[(key, start, full)] for start in range(0, n - full + 1, full)]
-                    if n % full:
-                        rest.append((key, n - n % full, n % full, n % full))
+                answers = encode_texts(part["text"].to_pylist())
+                prompts = [b""] * len(answers) if prompt is None else encode_texts(part["prompt"].to_pylist())
+                for doc, first, ids in zip(part["doc_id"].to_pylist(), prompts, answers, strict=True):
+                    key, loss = (doc, first + ids + end), len(ids) // 4 + 1
+                    n = len(first) // 4 + loss
+                    pieces, start = _cut_long(n, loss, limits)
+                    whole += [[(key, *piece)] for piece in pieces]
+                    if start < n:
+                        rest.append((key, start, n - start, min(loss, n - start)))
                 yield from rows(iter(whole))
                 yield from rows(packer.add(rest))
         yield from rows(packer.finish())
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, SCHEMA)
+    prompts = [] if prompt is None else [F.col(prompt).alias("prompt")]
+    return docs.select(F.col("doc_id").cast("long"), "text", *prompts).mapInArrow(pack, SCHEMA)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

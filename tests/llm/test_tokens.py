@@ -86,6 +86,25 @@ def test_uncut_examples_respect_all_three_limits():
         list(large.finish())
 
 
+def test_prompts_are_packed_but_bear_no_loss(spark, path):
+    # Questions and answers are made up for the test.
+    rows = [(k, "why is it so? " * (k * 7 % 50), None if k % 11 == 0 else "because it is. " * (k * 5 % 90)) for k in range(120)]
+    rows += [(200, "a long question " * 900, "yes"), (201, None, "a long answer " * 900), (202, None, None)]
+    limits = Limits(256, 8, 64)
+    docs = spark.createDataFrame(rows, "doc_id long, question string, text string").repartition(3)
+    plain = Tokenizer.from_file(path)
+    free = {k: len(plain.encode(q or "").ids) for k, q, _ in rows}
+    wanted = {k: [*plain.encode(q or "").ids, *plain.encode(a or "").ids, 1] for k, q, a in rows}
+    found, sequences = defaultdict(list), defaultdict(list)
+    for r in pack_documents(docs, path, 1, limits, prompt="question").collect():
+        found[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist()))
+        sequences[r["sequence_id"]].append((r["length"], max(0, r["start"] + r["length"] - max(r["start"], free[r["doc_id"]]))))
+    assert {k: [i for _, part in sorted(pieces) for i in part] for k, pieces in found.items()} == wanted
+    for pieces in sequences.values():
+        assert len(pieces) <= 8 and sum(n for n, _ in pieces) <= 256 and sum(loss for _, loss in pieces) <= 64
+    assert max(sum(n for n, _ in pieces) for pieces in sequences.values()) == 256
+
+
 def test_words_marks_and_white_space_encode_as_by_the_tokenizer(path):
     chance = random.Random(5)
     letters = "ab1é.,'_ -\n\t ½²sßÿŁ×々<|>"
