@@ -11,18 +11,23 @@ from dealerlens import config
 from dealerlens.features.dimension import DealerRealms
 
 
+def invoices(billing: DataFrame) -> DataFrame:
+    """One row per invoice number: the row with the earliest payment, an unpaid one only if no row is paid."""
+    seen = F.min(F.struct(
+        F.col("payment_date").isNull().alias("unpaid"), "payment_date", "dealer_id", "payment_due_date", "invoice_amount", "invoice_date"
+    )).alias("invoice")
+    return billing.groupBy("invoice_no").agg(seen).select("invoice.*")
+
+
 def overdue_balances(billing: DataFrame, as_of: dt.date) -> DataFrame:
     """Per dealer with an invoice unpaid past its due date at the start of ``as_of``: number, amounts and age.
 
     An invoice that was loaded again counts once, as paid if any of its rows is.  ``late_amount``
     leaves out what is still within the grace period of the payment feature.
     """
-    seen = F.min(F.struct(
-        F.col("payment_date").isNull().alias("unpaid"), "payment_date", "dealer_id", "payment_due_date", "invoice_amount"
-    )).alias("invoice")
     today = F.lit(as_of)
     open_ = F.col("payment_date").isNull() | (F.col("payment_date") >= today.cast("timestamp_ntz"))
-    overdue = billing.groupBy("invoice_no").agg(seen).select("invoice.*").where(
+    overdue = invoices(billing).where(
         F.col("dealer_id").isNotNull() & (F.col("payment_due_date") < today) & open_
     )
     late = F.date_diff(today, F.col("payment_due_date")) > config.PAYMENT_GRACE_DAYS

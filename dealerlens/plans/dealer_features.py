@@ -17,7 +17,7 @@ from dealerlens import config
 from dealerlens.features import activity as activity_f
 from dealerlens.features import ads as ads_f
 from dealerlens.features import billing as billing_f
-from dealerlens.features import assignments, coop, dimension, feature_table, outcomes, payments, retention, staff, web
+from dealerlens.features import assignments, coop, dimension, feature_table, outcomes, payments, retention, revenue, silence, staff, web
 from dealerlens.functions import dates
 from dealerlens.ingest import quality
 from dealerlens.session import shared_path
@@ -269,6 +269,21 @@ def dealer_retention_cohorts(spark: SparkSession, root: str, as_of=config.DEFAUL
     return retention.retention_cohorts(_billing(spark, root), _realms(spark, root), config.as_date(as_of))
 
 
+def billed_revenue_bridge(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Per realm and month: billed revenue, and the new, returning, raised, lowered and lost bills that changed it."""
+    return revenue.revenue_bridge(_billing(spark, root), _realms(spark, root), config.as_date(as_of))
+
+
+def dealer_silence(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Every dealer with the days since it last did anything, and how often it was silent for so long before."""
+    channels = {"ads_data": "create_date", "dealer_activity": "date", "billing_data": "payment_date", "co_op_data": "co_op_date"}
+    return silence.dealer_silence(
+        read_table(spark, root, "dealer_master"),
+        [(read_table(spark, root, table), when) for table, when in channels.items()],
+        config.as_date(as_of),
+    )
+
+
 def retention_signal_strength(
     spark: SparkSession, root: str, first=config.DEFAULT_OUTCOMES[0], last=config.DEFAULT_OUTCOMES[1]
 ) -> DataFrame:

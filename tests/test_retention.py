@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from dealerlens import config
-from dealerlens.features import assignments, dimension, retention
+from dealerlens.features import assignments, dimension, retention, revenue, silence
 
 D = dt.date.fromisoformat
 AS_OF = D("2001-04-10")
@@ -74,3 +74,37 @@ def test_cohorts_have_every_month(spark):
         key=str,
     )
     assert retention.retention_cohorts(invoices(spark, rows).where("false"), realms, AS_OF).count() == 0
+
+
+def test_revenue_bridge_adds_up(spark):
+    realms = dimension.dealer_realms(
+        spark.createDataFrame([(1, "a", "Cycle", None), (2, "b", "Cycle", None)], config.TABLE_SCHEMAS["dealer_master"]),
+        spark.createDataFrame([(1, "Cycle")], config.TABLE_SCHEMAS["realm_type"]),
+    )
+    rows = [
+        (1, 1, "100", "2000-11-30", None, None), (1, 1, "100", "2000-11-30", None, "2001-01-01T00:00:00"),  # sent again once paid
+        (2, 1, "60", "2000-12-01", None, None), (3, 1, "70", "2000-12-31", None, None),  # raised by 30
+        (4, 2, None, "2000-12-05", None, None), (5, 2, "-5", "2001-01-05", None, None),  # new with 0, lowered by 5; 1 is lost
+        (6, 1, "40", "2001-03-01", None, None), (7, 1, "9", "2001-04-01", None, None),  # back after a quiet month; too late
+        (8, 99, "7", "2001-03-31", None, None), (9, None, "8", "2001-03-31", None, None),
+    ]
+    found = revenue.revenue_bridge(invoices(spark, rows), realms, AS_OF)
+    assert {(r[0], r[1].isoformat()[:7]): tuple(map(int, r[2:])) for r in found.collect()} == {
+        (1, "2000-11"): (0, 100, 0, 0, 0, 0, 100), (1, "2000-12"): (100, 0, 0, 30, 0, 0, 130), (1, "2001-01"): (130, 0, 0, 0, -5, -130, -5),
+        (1, "2001-02"): (-5, 0, 0, 0, 0, 5, 0), (1, "2001-03"): (0, 0, 40, 0, 0, 0, 40), (None, "2001-03"): (0, 7, 0, 0, 0, 0, 7),
+    }
+    assert revenue.revenue_bridge(invoices(spark, rows).where("false"), realms, AS_OF).count() == 0
+
+
+def test_silence_is_held_against_earlier_gaps(spark):
+    dealers = spark.createDataFrame([(k, None, None, None) for k in (1, 2, 3)], config.TABLE_SCHEMAS["dealer_master"])
+    ads = spark.createDataFrame([(1, D("2001-03-01")), (1, D("2001-03-01")), (1, D("2001-04-10")), (2, None), (2, D("2001-04-09")), (9, D("2001-01-01"))], "dealer_id long, day date")
+    paid = spark.createDataFrame([(1, dt.datetime(2001, 3, 11, 23, 59)), (1, dt.datetime(2001, 3, 31)), (1, dt.datetime(2001, 4, 10))], "dealer_id long, at timestamp_ntz")
+    found = silence.dealer_silence(dealers, [(ads, "day"), (paid, "at")], AS_OF)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 3, D("2001-03-31"), 10, 1.0), (2, 1, D("2001-04-09"), 1, None), (3, 0, None, None, None),
+    ]
+    sooner = silence.dealer_silence(dealers, [(ads, "day"), (paid, "at")], D("2001-04-15")).where("dealer_id = 1").first()
+    assert tuple(sooner) == (1, 4, D("2001-04-10"), 5, 1.0)
+    later = silence.dealer_silence(dealers, [(ads, "day"), (paid, "at")], D("2001-04-25")).where("dealer_id = 1").first()
+    assert later["silent_days"] == 15 and later["as_long_before"] == 1 / 3
