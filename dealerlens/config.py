@@ -78,6 +78,9 @@ MISSING_TOKENS: tuple[str, ...] = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+#: Tables whose first column names a row, so that a later archive's row is a new state of it.
+KEYED_TABLES = ("realm_type", "category", "manager_master", "dealer_master", "rep_master")
+
 #: Audit columns stamped in front of every loaded row.
 AUDIT_COLUMNS = ("created_at", "last_updated_at")
 

@@ -10,7 +10,7 @@ which of those parts count:
 * a load that is re-run with the same load time takes the place of its earlier record, and a
   load with a new load time adds to what is there.
 
-Rewrites of a table (see :mod:`dealerlens.ingest.dedupe`) are recorded in the same way.
+Rewrites of a table (see :mod:`dealerlens.ingest.dedupe` and :mod:`dealerlens.ingest.merge`) are recorded in the same way.
 """
 
 from __future__ import annotations
@@ -142,7 +142,13 @@ def record_load(spark: SparkSession, store: str, records: Sequence[dict]) -> Non
 
 def record_rewrite(spark: SparkSession, store: str, table: str, folder: str, replaced: Sequence[str]) -> None:
     """Let ``folder`` take the place of other folders of the table; loads recorded meanwhile stay."""
-    record(spark, table_location(store, REWRITES_TABLE), REWRITES_SCHEMA, [(table, folder, list(replaced))])
+    record_rewrites(spark, store, [(table, folder, list(replaced))])
+
+
+def record_rewrites(spark: SparkSession, store: str, rewrites: Sequence[tuple[str, str, list[str]]]) -> None:
+    """Record (table, new folder, replaced folders) of several tables, which change together."""
+    if rewrites:
+        record(spark, table_location(store, REWRITES_TABLE), REWRITES_SCHEMA, rewrites)
 
 
 def read_audit(spark: SparkSession, store: str) -> DataFrame:
