@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from dealerlens import config
 from dealerlens.ingest import store as store_mod
 from dealerlens.ingest.load import CONCURRENT_TABLES, load_archives
-from dealerlens.session import fresh_path
+from dealerlens.session import scratch_path
 
 
 class Merged(NamedTuple):
@@ -49,7 +49,11 @@ def merge_archives(spark: SparkSession, archive_paths: Sequence[str], store: str
     Nothing is deleted.  Each member's outcome goes to the store's load audit.  Only declared
     tables can be merged; members of others are recorded as failed.
     """
-    beside = fresh_path(spark, "merge")
+    with scratch_path(spark, "merge") as beside:
+        return _merge_loaded(spark, archive_paths, beside, store, run_ts)
+
+
+def _merge_loaded(spark: SparkSession, archive_paths: Sequence[str], beside: str, store: str, run_ts: dt.datetime) -> DataFrame:
     load_archives(spark, archive_paths, beside, run_ts)
     audit = [r.asDict() for r in store_mod.read_audit(spark, beside).collect()]
     tables = sorted({r["table_name"] for r in audit if r["status"] == "loaded"} & set(config.TABLE_SCHEMAS))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from urllib.parse import urlsplit
 
 from dealerlens.ingest.load import load_archives
 from dealerlens.ingest.merge import merge_archives
 from dealerlens.ingest.store import read_audit, read_stored
+from dealerlens.session import shared_path
 from tests.test_ingest import build
 
 RUNS = [dt.datetime(2025, 11, day, 2) for day in (3, 4, 5)]
@@ -46,3 +49,18 @@ def test_a_merge_takes_no_loads_place(spark, tmp_path):
     counts = merge_archives(spark, [path], store, RUNS[0]).collect()
     assert sorted(map(tuple, counts)) == [("ads_data", 0, 0, 1), ("rep_master", 0, 0, 1)]
     assert len(stored(spark, store, "ads_data")) == len(stored(spark, store, "rep_master")) == 1
+
+
+def test_nothing_but_the_store_stays_on_disk(spark, tmp_path):
+    path = archive(tmp_path, "first", "1,1,5,2025-05-01\n", "1,Ann\n")
+    shared = urlsplit(shared_path(spark)).path
+
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(shared) for name in names}
+
+    before = files()
+    load_archives(spark, [path], str(tmp_path / "loaded"), RUNS[0])
+    merge_archives(spark, [path], str(tmp_path / "merged"), RUNS[0])
+    assert files() == before
+    for store in ("loaded", "merged"):
+        assert stored(spark, str(tmp_path / store), "rep_master") == [(3, 3, 1, "Ann")]
