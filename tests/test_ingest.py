@@ -153,6 +153,20 @@ def test_split_member_loads_every_row(spark, folder, monkeypatch):
     assert len(staged) > 10
 
 
+def test_large_member_is_staged_compressed(spark, folder):
+    names = ['"Ünal, ""Rep""\nline two"', "Plain", "NA"]
+    text = "rep_id,rep_name\n" + "".join(f"{i},{names[i % 3]}\n" for i in range(90_000))
+    archive = build(folder, members=[("rep_master.csv", text)])
+    staging, store = os.path.join(folder, "staging"), os.path.join(folder, "store")
+    report = report_of(load_archives(spark, [archive], store, RUN_1, staging=staging))
+    assert report == {"rep_master": (90_000, 60_000, "loaded")}
+    staged = sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(staging) for f in files)
+    assert 0 < staged < len(text.encode()) / 2
+    stored = read_stored(spark, store, "rep_master")
+    assert {r["rep_name"] for r in stored.select("rep_name").distinct().collect()} == {'Ünal, "Rep"\nline two', "Plain"}
+    assert stored.select("rep_id").distinct().count() == 60_000
+
+
 def test_unknown_table_is_created_with_inferred_types(spark, folder):
     # A made-up extract that no declared schema covers.
     archive = build(folder, members=[("promo_codes.csv", "code,discount,valid_from\nA1,5,2025-01-01\nB2,,2025-02-01\n")])
