@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 from unittest import mock
 
 import pytest
@@ -104,3 +105,21 @@ def test_a_rewrite_that_stops_changes_nothing(spark, tmp_path):
     assert read_stored(spark, store, "category").count() == 4
     assert report_of(read_audit(spark, store))["category"] == (2, 2, "loaded")
     assert os.path.isdir(store)
+
+
+def test_several_tables_are_deduped_side_by_side(spark, tmp_path):
+    store, archive = str(tmp_path / "store"), build(str(tmp_path), members=[
+        ("category.csv", "id,name\n1,Franchise\n"), ("realm_type.csv", "id,name\n1,Cycle\n2,RV\n"),
+    ])
+    for run in RUNS[:2]:
+        load_archives(spark, [archive], store, run)
+    both, new_folder = threading.Barrier(2, timeout=60), store_mod.new_folder
+
+    def met(*args):
+        both.wait()
+        return new_folder(*args)
+
+    with mock.patch.object(store_mod, "new_folder", met):
+        found = dedupe_store(spark, store, ["category", "realm_type"]).collect()
+    assert sorted(map(tuple, found)) == [("category", 2, 1, 1), ("realm_type", 4, 2, 2)]
+    assert read_stored(spark, store, "realm_type").count() == 2
