@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import threading
 
 import pytest
 from hypothesis import given, settings
@@ -65,3 +66,21 @@ def test_a_quote_that_is_never_closed_is_an_error(monkeypatch):
     monkeypatch.setattr(archives, "RECORD_BYTES", 1000)
     with pytest.raises(ValueError, match="a quote may not be closed"):
         _parts(b'a,b\n1,"open\n' + b"2,x\n" * 1000, 64)
+
+
+def test_the_next_block_is_read_while_one_is_written():
+    data, reads, ahead = b"a\n" + b"1\n" * 100, [], threading.Event()
+
+    class Source(io.BytesIO):
+        def read(self, size=-1):
+            reads.append(size)
+            if len(reads) == 3:  # the header's block, the next one, and one more
+                ahead.set()
+            return super().read(size)
+
+    class Sink(io.BytesIO):
+        def write(self, text):
+            assert text == b"a\n" or ahead.wait(60), "writing holds up reading"
+            return super().write(text)
+
+    assert _copy_member(Source(data), lambda k: Sink(), 64)[1] == len(data) - 2

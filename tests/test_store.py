@@ -17,6 +17,7 @@ from dealerlens.ingest import store as store_mod
 from dealerlens.ingest.dedupe import dedupe_store
 from dealerlens.ingest.load import load_archives
 from dealerlens.ingest.store import read_audit, read_stored
+from dealerlens.sources import archives
 from tests.test_ingest import build, report_of
 
 RUNS = [dt.datetime(2025, 11, day, 2) for day in (3, 4, 5)]
@@ -123,3 +124,23 @@ def test_several_tables_are_deduped_side_by_side(spark, tmp_path):
         found = dedupe_store(spark, store, ["category", "realm_type"]).collect()
     assert sorted(map(tuple, found)) == [("category", 2, 1, 1), ("realm_type", 4, 2, 2)]
     assert read_stored(spark, store, "realm_type").count() == 2
+
+
+def test_tables_load_while_others_are_unpacked(spark, tmp_path):
+    store, archive = str(tmp_path / "store"), build(str(tmp_path), members=[
+        ("category.csv", "id,name\n1,Franchise\n"), ("realm_type.csv", "id,name\n1,Cycle\n2,RV\n"),
+    ])
+    written, stage, write = threading.Event(), archives.stage_members, store_mod.write_members
+
+    def stage_late(members, *args):
+        if members.where("table_name = 'realm_type'").count():
+            assert written.wait(60), "no table was written meanwhile"
+        return stage(members, *args)
+
+    def write_some(*args):
+        write(*args)
+        written.set()
+
+    with mock.patch.object(archives, "stage_members", stage_late), mock.patch.object(store_mod, "write_members", write_some):
+        report = report_of(load_archives(spark, [archive], store, RUNS[0]))
+    assert report == {"category": (1, 1, "loaded"), "realm_type": (2, 2, "loaded")}
