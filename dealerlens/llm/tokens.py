@@ -76,8 +76,9 @@ class Encoder:
                 if marks not in self._marks:
                     self._marks[marks] = self._whole(marks)
                 self._ids[piece] = ids + self._marks[marks]
-        for i in range(0, len(others), 4096):
-            self._learn([piece for piece in others[i : i + 4096] if piece])
+        filled = [piece for piece in others if piece]
+        for i in range(0, len(filled), 4096):
+            self._learn(filled[i : i + 4096])
         if "" in others:
             self._ids[""] = self._whole(" ")
 

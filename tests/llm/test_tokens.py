@@ -116,3 +116,9 @@ def test_words_marks_and_white_space_encode_as_by_the_tokenizer(path):
     wanted = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
     found = Encoder(path).encode(texts)
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == wanted
+
+
+@pytest.mark.parametrize("text", ["a ", "a  ", " "])
+def test_texts_with_nothing_but_spaces_to_learn(path, text):
+    wanted = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(Encoder(path).encode([text])[0], dtype="<u4").tolist() == wanted
