@@ -6,6 +6,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from dealerlens import config
@@ -98,3 +99,11 @@ def test_later_facts_move_no_score(spark, data_dir, tmp_path):
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
     full, cut = ({r["dealer_id"]: r["leaving_risk"] for r in jobs.dealer_leaving_risk(spark, r, as_of).collect()} for r in (root, str(tmp_path)))
     assert full and full == pytest.approx(cut, abs=1e-6)
+
+
+def test_risks_are_found_in_a_session_that_observed_rows(spark, data_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    risks = jobs.dealer_leaving_risk(spark, f"{data_dir}/sf0.001", dt.date(2025, 5, 1)).collect()
+    assert risks and all(0 < r["leaving_risk"] < 1 for r in risks)
