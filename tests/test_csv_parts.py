@@ -84,3 +84,24 @@ def test_the_next_block_is_read_while_one_is_written():
             return super().write(text)
 
     assert _copy_member(Source(data), lambda k: Sink(), 64)[1] == len(data) - 2
+
+
+def test_several_parts_are_written_at_the_same_time():
+    both, closed = threading.Barrier(2, timeout=60), []
+
+    class Sink(io.BytesIO):
+        def __init__(self, number):
+            super().__init__()
+            self.number = number
+
+        def write(self, text):
+            if self.number < 2 and text == b"a\n":
+                both.wait()
+            return super().write(text)
+
+        def close(self):
+            if self.number not in closed:
+                closed.append(self.number)
+
+    parts, _ = _copy_member(io.BytesIO(b"a\n" + b"1\n" * 500), Sink, 64)
+    assert parts > 5 and closed == list(range(parts))
